@@ -124,3 +124,27 @@ def kth_smallest(df: DataFrame, keys: list[str], value: str, ks: DataFrame, leve
         (F.col("__start") + F.col("__cum") - F.col("__c") < F.col("k")) & (F.col("k") <= F.col("__start") + F.col("__cum"))
     )
     return hit.select(*keys, F.col("__orig").alias("value"))
+
+
+def running_below(df: DataFrame, keys: list[str], value: str, measures: list[str], levels: int = 8, accuracy: int = 10000) -> DataFrame:
+    """Per group and distinct ``value``: the measures summed over the value and over all smaller values.
+
+    Returns keys, value, ``<m>`` (sum at the value) and ``<m>_below`` (sum
+    over strictly smaller values).  Values are cut into range buckets at
+    approximate quantiles; running sums run per bucket, plus the bucket's
+    offset, so no group is sorted in one task.
+    """
+    n_buckets = 1 << levels
+    at = df.groupBy(*keys, value).agg(*[F.sum(m).alias(m) for m in measures])
+    cuts = [i / n_buckets for i in range(1, n_buckets)]
+    stats = at.groupBy(*keys).agg(F.percentile_approx(value, cuts, accuracy).alias("__bounds"))
+    at = at.join(stats, keys).withColumn("__b", _bucket_of(F.col("__bounds"), F.col(value), levels)).drop("__bounds")
+    per_b = at.groupBy(*keys, "__b").agg(*[F.sum(m).alias(f"__t_{m}") for m in measures])
+    w_off = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    per_b = per_b.select(*keys, "__b", *[F.coalesce(F.sum(f"__t_{m}").over(w_off), F.lit(0)).alias(f"__o_{m}") for m in measures])
+    w_in = Window.partitionBy(*keys, "__b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    out = at.join(per_b, [*keys, "__b"])
+    return out.select(
+        *keys, value, *measures,
+        *[(F.col(f"__o_{m}") + F.coalesce(F.sum(m).over(w_in), F.lit(0))).alias(f"{m}_below") for m in measures],
+    )
