@@ -74,8 +74,8 @@ def sample_stratified(clean: DataFrame, ratio: float, seed: int = 42) -> DataFra
     q = q.withColumn("left", F.col("m") - F.sum("quota").over(w))
     order = Window.partitionBy("dataset").orderBy(F.col("rem").desc(), F.col("label"))
     q = q.withColumn("quota", (F.col("quota") + F.when(F.row_number().over(order) <= F.col("left"), 1).otherwise(0)).cast("long"))
-    ranked = seeded_rank(clean, ["dataset", "label"], seeded_hash(seed, "stratify", "row_id"), out="__r")
-    return ranked.join(q.select("dataset", "label", "quota"), ["dataset", "label"]).filter(F.col("__r") <= F.col("quota")).select("row_id", "dataset", "label")
+    ranked = seeded_rank(clean, ["dataset", "label"], seeded_hash(seed, "stratify", "row_id"), out="__pick")
+    return ranked.join(q.select("dataset", "label", "quota"), ["dataset", "label"]).filter(F.col("__pick") <= F.col("quota")).select("row_id", "dataset", "label")
 
 
 def oversample(clean: DataFrame) -> DataFrame:
