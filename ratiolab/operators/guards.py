@@ -10,5 +10,10 @@ BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Hint ``df`` as a broadcast side only after counting it; larger inputs go through a normal join."""
+    """Hint ``df`` as a broadcast side only after counting it; larger inputs go through a normal join.
+
+    The counted frame is cached so the join reuses it instead of recomputing
+    its lineage.
+    """
+    df = df.persist()
     return F.broadcast(df) if df.count() <= max_rows else df

@@ -37,19 +37,30 @@ def request_rows(requests: DataFrame, clean: DataFrame) -> DataFrame:
     return clean.join(broadcast_if_small(req), "dataset")
 
 
-def training_ranks(rows: DataFrame) -> DataFrame:
-    """For every request row and every fold it trains in: its rank in a seeded shuffle of that training fold.
+def fold_request_rows(rows: DataFrame) -> DataFrame:
+    """Stratified fold of every request row, with the request's fold count and seed."""
+    return stratified_folds(rows, group=["request_id"], seed_col=F.col("seed"), k_col=F.col("cv"))
+
+
+def rank_training(folded: DataFrame) -> DataFrame:
+    """For every folded request row and every fold it trains in: its rank in a seeded shuffle of that training fold.
 
-    Also ranks it within its label (``label_rank``), which makes inner folds
-    ``(label_rank - 1) % 5`` stratified for every nested sample at once.
+    Also ranks it within its label (``label_rank``) in the same order.  A
+    nested sample is a prefix of the shuffle, so within each label its rows
+    are that label's first rows too and ``(label_rank - 1) % 5`` gives
+    stratified inner folds for every nested sample at once.
     """
-    folded = stratified_folds(rows, group=["request_id"], seed_col=F.col("seed"), k_col=F.col("cv"))
     train = folded.select("*", F.explode(F.sequence(F.lit(0), F.col("cv") - 1)).alias("cv_iter")).filter(F.col("cv_iter") != F.col("fold"))
     h = seeded_hash(F.col("seed"), "sample", "cv_iter", "row_id")
     ranked = seeded_rank(train, ["request_id", "cv_iter"], h, out="sample_rank")
     return seeded_rank(ranked, ["request_id", "cv_iter", "label"], h, out="label_rank")
 
 
+def training_ranks(rows: DataFrame) -> DataFrame:
+    """Training ranks of request rows (see ``rank_training``)."""
+    return rank_training(fold_request_rows(rows))
+
+
 def nested_samples(ranks: DataFrame, sizes: DataFrame) -> DataFrame:
     """Rows of each (request, fold, ratio) sample: the first ``train_size`` rows of the fold's shuffle.
 

@@ -69,7 +69,7 @@ FROM lfs GROUP BY row_id, dataset"""
 def imputed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Valid rows of every dataset with gaps filled by the dataset's position medians."""
     clean = P.clean_rows(T.read_table(spark, folder, "labelled_rows"))[0]
-    return P.impute_median(clean)
+    return P.impute_median(clean).persist()
 
 
 def _features(df: DataFrame) -> DataFrame:
