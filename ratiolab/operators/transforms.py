@@ -183,3 +183,177 @@ def combine_features(df: DataFrame, left: str, right: str, out_col: str = FEATUR
     """Concatenate two branch outputs held as columns of the same rows (no join needed)."""
     new = F.concat(F.col(left), F.col(right))
     return df.select(*[c for c in df.columns if c not in (left, right, out_col)], new.alias(out_col))
+
+
+# Selectors scored against the label.
+
+
+def anova_f(df: DataFrame, keys: list[str], col: str = FEATURES) -> DataFrame:
+    """Per group and position: the one-way ANOVA F statistic of the values across labels, with its degrees of freedom.
+
+    Built from per-(group, label, position) counts, sums and sums of
+    squares (one aggregation), so no group's values are gathered.
+    """
+    long = df.select(*keys, "label", F.posexplode(col).alias("pos", "v"))
+    per = long.groupBy(*keys, "pos", "label").agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("s"), F.sum(F.col("v") * F.col("v")).alias("ss"))
+    tot = per.groupBy(*keys, "pos").agg(
+        F.sum("n").alias("N"), F.sum("s").alias("S"), F.sum("ss").alias("SS"), F.count(F.lit(1)).alias("k"),
+        F.sum(F.col("s") * F.col("s") / F.col("n")).alias("between_raw"),
+    )
+    ssb = F.col("between_raw") - F.col("S") * F.col("S") / F.col("N")
+    ssw = F.col("SS") - F.col("between_raw")
+    dfb = F.col("k") - 1
+    dfw = F.col("N") - F.col("k")
+    f = F.when((dfb > 0) & (dfw > 0) & (ssw > 0), (ssb / dfb) / (ssw / dfw)).when((dfb > 0) & (ssb > 0), F.lit(float("inf")))
+    return tot.select(*keys, "pos", f.alias("f"), dfb.alias("df_between"), dfw.alias("df_within"))
+
+
+def fit_select_percentile(df: DataFrame, keys: list[str], percentile: float = 10.0, col: str = FEATURES) -> DataFrame:
+    """Per group, the floor(d * percentile / 100) positions of highest F (ties to the lower position), in position order."""
+    from pyspark.sql import Window
+
+    f = anova_f(df, keys, col)
+    d = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    r = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("f").desc_nulls_last(), "pos"))
+    ranked = f.withColumn("__d", d).withColumn("__r", r)
+    kept = ranked.filter(F.col("__r") <= F.floor(F.col("__d") * F.lit(float(percentile)) / 100.0))
+    groups = f.select(*keys).distinct()
+    per = kept.groupBy(*keys).agg(F.array_sort(F.collect_list("pos")).alias("__keep"))
+    return groups.join(per, keys, "left").select(*keys, F.coalesce("__keep", F.array().cast("array<int>")).alias("__keep"))
+
+
+def select_percentile(df: DataFrame, keys: list[str], percentile: float = 10.0, col: str = FEATURES, out_col: str = FEATURES) -> DataFrame:
+    """Keep the top ``percentile`` per cent of positions by ANOVA F against the label."""
+    return select_positions(df, fit_select_percentile(df, keys, percentile, col), keys, col, out_col)
+
+
+def _f_survival(f, d1, d2):
+    """P(F > f) for an F(d1, d2) variable: the regularised incomplete beta I_x(d2/2, d1/2), x = d2 / (d2 + d1 f)."""
+    import numpy as np
+
+    def betainc(a, b, x):
+        # Continued fraction (modified Lentz) of the regularised incomplete beta function.
+        out = np.zeros_like(x)
+        for i in range(len(x)):
+            xi, ai, bi = x[i], a[i], b[i]
+            if not np.isfinite(xi) or xi <= 0:
+                out[i] = 0.0
+                continue
+            if xi >= 1:
+                out[i] = 1.0
+                continue
+            flip = xi > (ai + 1) / (ai + bi + 2)
+            if flip:
+                xi, ai, bi = 1 - xi, bi, ai
+            lbeta = math.lgamma(ai + bi) - math.lgamma(ai) - math.lgamma(bi)
+            front = math.exp(math.log(xi) * ai + math.log(1 - xi) * bi + lbeta) / ai
+            tiny = 1e-300
+            c, dd = 1.0, 1.0 - (ai + bi) * xi / (ai + 1)
+            dd = 1.0 / (dd if abs(dd) > tiny else tiny)
+            h = dd
+            for m in range(1, 300):
+                num = m * (bi - m) * xi / ((ai + 2 * m - 1) * (ai + 2 * m))
+                dd = 1.0 + num * dd
+                dd = 1.0 / (dd if abs(dd) > tiny else tiny)
+                c = 1.0 + num / c if abs(c) > tiny else tiny
+                h *= dd * c
+                num = -(ai + m) * (ai + bi + m) * xi / ((ai + 2 * m) * (ai + 2 * m + 1))
+                dd = 1.0 + num * dd
+                dd = 1.0 / (dd if abs(dd) > tiny else tiny)
+                c = 1.0 + num / c if abs(c) > tiny else tiny
+                step = dd * c
+                h *= step
+                if abs(step - 1.0) < 1e-15:
+                    break
+            v = front * h
+            out[i] = 1.0 - v if flip else v
+        return out
+
+    f = np.asarray(f, dtype=float)
+    d1 = np.asarray(d1, dtype=float)
+    d2 = np.asarray(d2, dtype=float)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        x = np.where(np.isinf(f), 0.0, d2 / (d2 + d1 * f))
+    p = betainc(d2 / 2.0, d1 / 2.0, x)
+    return np.where(np.isnan(f), np.nan, p)
+
+
+def anova_p_values(df: DataFrame, keys: list[str], col: str = FEATURES) -> DataFrame:
+    """ANOVA F and its p-value per group and position.
+
+    The p-value is computed with NumPy over the small per-position table
+    (one row per group and position), partitioned by group.
+    """
+    f = anova_f(df, keys, col)
+
+    def pvals(it):
+        for pdf in it:
+            pdf = pdf.copy()
+            pdf["p"] = _f_survival(pdf["f"].to_numpy(dtype=float, na_value=float("nan")), pdf["df_between"].to_numpy(dtype=float), pdf["df_within"].to_numpy(dtype=float))
+            yield pdf
+
+    from pyspark.sql.types import DoubleType, StructField, StructType
+
+    schema = StructType([*f.schema.fields, StructField("p", DoubleType())])
+    return f.mapInPandas(pvals, schema)
+
+
+def fit_select_fwe(df: DataFrame, keys: list[str], alpha: float = 0.05, col: str = FEATURES) -> DataFrame:
+    """Per group, the positions whose ANOVA p-value is below ``alpha`` / number of positions."""
+    from pyspark.sql import Window
+
+    p = anova_p_values(df, keys, col)
+    d = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    kept = p.withColumn("__d", d).filter(F.col("p") < F.lit(float(alpha)) / F.col("__d"))
+    groups = p.select(*keys).distinct()
+    per = kept.groupBy(*keys).agg(F.array_sort(F.collect_list("pos")).alias("__keep"))
+    return groups.join(per, keys, "left").select(*keys, F.coalesce("__keep", F.array().cast("array<int>")).alias("__keep"))
+
+
+def select_fwe(df: DataFrame, keys: list[str], alpha: float = 0.05, col: str = FEATURES, out_col: str = FEATURES) -> DataFrame:
+    """Keep positions whose ANOVA p-value is below ``alpha`` divided by the number of positions."""
+    return select_positions(df, fit_select_fwe(df, keys, alpha, col), keys, col, out_col)
+
+
+# Random Fourier features.
+
+
+def _uniform(seed: int, tag: str, *cols) -> Column:
+    """A reproducible uniform value in (0, 1) from a seeded hash."""
+    h = F.xxhash64(F.lit(seed), F.lit(tag), *cols)
+    return (F.pmod(h, F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
+
+
+def fit_rbf(df: DataFrame, keys: list[str], gamma: float = 1.0, n_components: int = 100, seed: int = 42, col: str = FEATURES) -> DataFrame:
+    """Per group: ``n_components`` random directions drawn from N(0, 2 gamma) and offsets from U(0, 2 pi).
+
+    The table has n_components x d entries per group, independent of the
+    row count; draws are seeded hashes of (group, component, position).
+    """
+    dims = df.groupBy(*keys).agg(F.max(F.size(col)).alias("__d"))
+    comp = dims.select(*keys, "__d", F.explode(F.sequence(F.lit(0), F.lit(n_components - 1))).alias("j"))
+    key_cols = [F.col(k).cast("string") for k in keys]
+
+    def normal(p):
+        u1 = _uniform(seed, "w1", *key_cols, F.col("j"), p)
+        u2 = _uniform(seed, "w2", *key_cols, F.col("j"), p)
+        return F.sqrt(-2.0 * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
+
+    w = F.transform(F.sequence(F.lit(0), F.col("__d") - 1), lambda p: F.lit(math.sqrt(2.0 * gamma)) * normal(p))
+    b = F.lit(2 * math.pi) * _uniform(seed, "b", *key_cols, F.col("j"))
+    comp = comp.select(*keys, "j", w.alias("w"), b.alias("b"))
+    return comp.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("j", "w", "b"))).alias("__rbf"))
+
+
+def rbf_features(df: DataFrame, keys: list[str], gamma: float = 1.0, n_components: int = 100, seed: int = 42, stats: DataFrame | None = None,
+                 col: str = FEATURES, out_col: str = FEATURES) -> DataFrame:
+    """sqrt(2 / n) * cos(x . w_j + b_j) for each random component j."""
+    stats = stats if stats is not None else fit_rbf(df, keys, gamma, n_components, seed, col)
+    j = _with_stats(df, stats, keys)
+    scale = math.sqrt(2.0 / n_components)
+
+    def dot(c):
+        return F.aggregate(F.zip_with(F.col(col), c["w"], lambda x, w: x * w), F.lit(0.0), lambda acc, v: acc + v)
+
+    new = F.transform("__rbf", lambda c: F.lit(scale) * F.cos(dot(c) + c["b"]))
+    return _finish(j, df, new, out_col)

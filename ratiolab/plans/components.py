@@ -119,3 +119,18 @@ def robust_scale(spark: SparkSession, folder: str) -> DataFrame:
 def variance_threshold(spark: SparkSession, folder: str, threshold: float = 0.0) -> DataFrame:
     """Positions of population variance above ``threshold`` only."""
     return _features(X.variance_threshold(imputed_rows(spark, folder), BY_DATASET, threshold))
+
+
+def select_percentile(spark: SparkSession, folder: str, percentile: float = 10.0) -> DataFrame:
+    """The top ``percentile`` per cent of positions by ANOVA F against the label."""
+    return _features(X.select_percentile(imputed_rows(spark, folder), BY_DATASET, percentile))
+
+
+def select_fwe(spark: SparkSession, folder: str, alpha: float = 0.05) -> DataFrame:
+    """Positions with ANOVA p-value below ``alpha`` / number of positions."""
+    return _features(X.select_fwe(imputed_rows(spark, folder), BY_DATASET, alpha))
+
+
+def rbf_features(spark: SparkSession, folder: str, gamma: float = 0.1, n_components: int = 100, seed: int = 42) -> DataFrame:
+    """Random Fourier features approximating an RBF kernel of width ``gamma``."""
+    return _features(X.rbf_features(imputed_rows(spark, folder), BY_DATASET, gamma, n_components, seed))
