@@ -75,18 +75,52 @@ def nested_samples(ranks: DataFrame, sizes: DataFrame) -> DataFrame:
     )
 
 
-def sample_stratified(clean: DataFrame, ratio: float, seed: int = 42) -> DataFrame:
-    """Class-proportional sample with per-class quotas by largest remainder (ties to the smaller label)."""
-    counts = clean.groupBy("dataset", "label").agg(F.count(F.lit(1)).alias("c"))
+def sample_stratified(clean: DataFrame, ratio: float, seed: int = 42, stratum: str = "label") -> DataFrame:
+    """Proportional sample per ``stratum`` (the class by default) with quotas by largest remainder (ties to the smaller stratum)."""
+    counts = clean.groupBy("dataset", stratum).agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy("dataset")
     q = counts.withColumn("n", F.sum("c").over(w)).withColumn("m", F.greatest(F.floor(F.lit(float(ratio)) * F.col("n")), F.lit(1)))
     exact = F.col("m") * F.col("c") / F.col("n")
     q = q.withColumn("quota", F.floor(exact)).withColumn("rem", exact - F.col("quota"))
     q = q.withColumn("left", F.col("m") - F.sum("quota").over(w))
-    order = Window.partitionBy("dataset").orderBy(F.col("rem").desc(), F.col("label"))
+    order = Window.partitionBy("dataset").orderBy(F.col("rem").desc(), F.col(stratum))
     q = q.withColumn("quota", (F.col("quota") + F.when(F.row_number().over(order) <= F.col("left"), 1).otherwise(0)).cast("long"))
-    ranked = seeded_rank(clean, ["dataset", "label"], seeded_hash(seed, "stratify", "row_id"), out="__pick")
-    return ranked.join(q.select("dataset", "label", "quota"), ["dataset", "label"]).filter(F.col("__pick") <= F.col("quota")).select("row_id", "dataset", "label")
+    ranked = seeded_rank(clean, ["dataset", stratum], seeded_hash(seed, "stratify", "row_id"), out="__pick")
+    out = ["row_id", "dataset", "label"] + ([stratum] if stratum != "label" else [])
+    return ranked.join(q.select("dataset", stratum, "quota"), ["dataset", stratum]).filter(F.col("__pick") <= F.col("quota")).select(*out)
+
+
+def kmeans_clusters(clean: DataFrame, k: int = 8, seed: int = 42, max_iter: int = 20, parallelism: int = 8) -> DataFrame:
+    """Each row's k-means cluster (``cluster``) within its dataset.
+
+    MLlib's k-means needs one fit per dataset; datasets (a bounded number)
+    are fitted concurrently from a thread pool, each fit a distributed job.
+    A dataset with fewer than ``k`` distinct rows gets fewer clusters.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    clean = clean.persist()
+    names = [r["dataset"] for r in clean.select("dataset").distinct().collect()]
+
+    def one(name):
+        rows = clean.filter(F.col("dataset") == F.lit(name)).withColumn("__v", array_to_vector("features"))
+        model = KMeans(featuresCol="__v", predictionCol="cluster", k=k, seed=seed, maxIter=max_iter).fit(rows)
+        return model.transform(rows).drop("__v")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = list(pool.map(one, names))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def sample_kmeans(clean: DataFrame, ratio: float, k: int = 8, seed: int = 42) -> DataFrame:
+    """A sample of ``ratio`` of each dataset whose share from every k-means cluster matches the cluster's share of the rows."""
+    return sample_stratified(kmeans_clusters(clean, k, seed), ratio, seed, stratum="cluster")
 
 
 def oversample(clean: DataFrame) -> DataFrame:

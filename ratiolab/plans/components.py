@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratiolab.operators import decompose as D
+from ratiolab.operators import encoders as E
+from ratiolab.operators import model_selection as M
 from ratiolab.operators import prepare as P
 from ratiolab.operators import transforms as X
 from ratiolab.plans.prepare import CLEAN_CTE
@@ -134,3 +137,50 @@ def select_fwe(spark: SparkSession, folder: str, alpha: float = 0.05) -> DataFra
 def rbf_features(spark: SparkSession, folder: str, gamma: float = 0.1, n_components: int = 100, seed: int = 42) -> DataFrame:
     """Random Fourier features approximating an RBF kernel of width ``gamma``."""
     return _features(X.rbf_features(imputed_rows(spark, folder), BY_DATASET, gamma, n_components, seed))
+
+
+def one_hot(spark: SparkSession, folder: str, max_values: int = 10, minimum_fraction: float = 0.05) -> DataFrame:
+    """Indicators for positions with at most ``max_values`` distinct values (rarer than ``minimum_fraction`` pooled), then the other positions."""
+    return _features(E.one_hot(imputed_rows(spark, folder), BY_DATASET, max_values, minimum_fraction))
+
+
+def pca(spark: SparkSession, folder: str, n_components: int | None = None) -> DataFrame:
+    """Centred features projected on the dataset's principal axes, largest variance first."""
+    return _features(D.pca(imputed_rows(spark, folder), BY_DATASET, n_components))
+
+
+def ica(spark: SparkSession, folder: str, n_components: int | None = None, seed: int = 42) -> DataFrame:
+    """Independent components (parallel FastICA, log-cosh contrast) of each dataset's features."""
+    return _features(D.ica(imputed_rows(spark, folder), BY_DATASET, n_components, seed=seed))
+
+
+def agglomerate_features(spark: SparkSession, folder: str, n_clusters: int = 2, linkage: str = "ward", affinity: str = "euclidean") -> DataFrame:
+    """Means of clusters of similar positions (clusters ordered by their first position)."""
+    return _features(D.agglomerate_features(imputed_rows(spark, folder), BY_DATASET, n_clusters, linkage, affinity))
+
+
+def nystroem(spark: SparkSession, folder: str, kernel: str = "rbf", gamma: float | None = None, n_components: int = 100, seed: int = 42) -> DataFrame:
+    """Kernel features against up to ``n_components`` seeded landmark rows of the dataset."""
+    return _features(E.nystroem(imputed_rows(spark, folder), BY_DATASET, kernel, gamma, n_components, seed=seed))
+
+
+def select_from_model(spark: SparkSession, folder: str, threshold: float | str = "mean", n_trees: int = 100) -> DataFrame:
+    """Positions whose forest importance reaches ``threshold`` (the mean importance by default)."""
+    return _features(M.select_from_model(imputed_rows(spark, folder), BY_DATASET, threshold, n_trees))
+
+
+def rfe(spark: SparkSession, folder: str, step: float = 0.2, n_trees: int = 100) -> DataFrame:
+    """Positions left after recursively dropping the weakest by forest importance, down to half of them."""
+    return _features(M.rfe(imputed_rows(spark, folder), BY_DATASET, step=step, n_trees=n_trees))
+
+
+def combine_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Two branches over the same input rows, concatenated: the standardised positions, then the binarised positions.
+
+    Both branches are computed as columns of the same rows, so the
+    concatenation needs no join.
+    """
+    rows = imputed_rows(spark, folder)
+    left = X.standard_scale(rows, BY_DATASET, out_col="__left")
+    both = X.binarize(left, out_col="__right")
+    return _features(X.combine_features(both, "__left", "__right"))

@@ -258,3 +258,8 @@ def sample_stratified(spark: SparkSession, folder: str, ratio: float = 0.1, seed
 def oversample(spark: SparkSession, folder: str) -> DataFrame:
     """Minority classes repeated up to the largest class."""
     return S.oversample(clean_rows(spark, folder))
+
+
+def sample_kmeans(spark: SparkSession, folder: str, ratio: float = 0.1, k: int = 8, seed: int = 42) -> DataFrame:
+    """Cluster-proportional sample of every dataset at ``ratio``: k-means on the median-imputed features, quotas per cluster."""
+    return S.sample_kmeans(P.impute_median(clean_rows(spark, folder)), ratio, k, seed).select("row_id", "dataset", "label", "cluster")
