@@ -153,3 +153,51 @@ def rerun_best_ratio_long_budget(spark: SparkSession, folder: str) -> DataFrame:
 def write_run_log(runs: DataFrame, path: str) -> None:
     """Append run-log rows as Parquet partitioned by budget and dataset."""
     runs.write.mode("append").partitionBy("max_time_mins", "dataset").parquet(path)
+
+
+# One pipeline spec: standardise, keep the better half of the positions by ANOVA F, Gaussian naive Bayes.
+DEFAULT_SPEC = [("StandardScaler", {}), ("SelectPercentile", {"percentile": 50}), ("GaussianNB", {})]
+
+
+def fit_and_score(spark: SparkSession, folder: str, spec: list | None = None, ratio: float = 0.5, k: int = 5, seed: int = 42) -> DataFrame:
+    """Fit one pipeline spec on a class-proportional training sample of every dataset and score it.
+
+    Folds are the seeded stratified folds (fold 0 tests, the others train);
+    the sample keeps ``ratio`` of the training rows per class.  The spec is
+    checked against the search-space table first.  Scores are macro F1 on
+    the sample (``train_score``) and on the test fold (``test_score``).
+    Every dataset is fitted in the same plan, so ``fit_time`` and
+    ``score_time`` are the wall times of the whole batched fit and scoring,
+    repeated on each row.
+    """
+    import time
+
+    from ratiolab.operators import metrics as MT
+    from ratiolab.operators import pipelines as PL
+
+    spec = spec or DEFAULT_SPEC
+    PL.check_spec(spec, T.read_table(spark, folder, "search_space"))
+    rows = S.stratified_folds(imputed_rows(spark, folder), k=k, seed=seed)
+    train_all = rows.filter(F.col("fold") != 0).drop("fold")
+    picked = S.sample_stratified(train_all, ratio, seed).select("row_id", "dataset")
+    train = train_all.join(picked, ["row_id", "dataset"], "left_semi").checkpoint()
+    test = rows.filter(F.col("fold") == 0).drop("fold").checkpoint()
+    keys = ["dataset"]
+    t0 = time.perf_counter()
+    p_train, p_test = PL.fit_predict(spec, train, test, keys)
+    p_train = p_train.persist()
+    p_train.count()
+    fit_time = time.perf_counter() - t0
+    t1 = time.perf_counter()
+    p_test = p_test.persist()
+    errors = p_test.groupBy(*keys).agg(F.max("error").alias("error"))
+    train_score = MT.f1_macro(p_train.filter(F.col("error").isNull()), keys).select(*keys, F.col("f1_macro").alias("train_score"))
+    test_score = MT.f1_macro(p_test.filter(F.col("error").isNull()), keys).select(*keys, F.col("f1_macro").alias("test_score"))
+    sizes = train.groupBy(*keys).agg(F.count(F.lit(1)).alias("train_size"))
+    out = sizes.join(errors, keys, "left").join(train_score, keys, "left").join(test_score, keys, "left").persist()
+    out.count()
+    score_time = time.perf_counter() - t1
+    return out.select(
+        *keys, F.lit(PL.spec_text(spec)).alias("pipeline"), F.lit(float(ratio)).alias("sampling_ratio"), "train_size",
+        "train_score", "test_score", F.lit(fit_time).alias("fit_time"), F.lit(score_time).alias("score_time"), "error",
+    )
