@@ -160,3 +160,113 @@ def spec_text(spec: list[tuple[str, dict]]) -> str:
         args = "".join(f", {name}__{k}={v!r}" for k, v in params.items())
         expr = f"{name}({expr}{args})"
     return expr
+
+
+# Random search.
+
+# Transformers drawn by default: those fitted in one aggregation per step.  FastICA
+# (one job per fixed-point step) and the forest selectors (one MLlib fit per group
+# and round) can be drawn too but are left out of the default draw for cost.
+FAST_TRANSFORMERS = (
+    "Binarizer", "Normalizer", "ZeroCount", "PolynomialFeatures", "MaxAbsScaler", "MinMaxScaler", "StandardScaler", "RobustScaler",
+    "VarianceThreshold", "SelectPercentile", "SelectFwe", "RBFSampler", "PCA", "FeatureAgglomeration", "Nystroem", "OneHotEncoder",
+)
+
+
+def space_options(space: DataFrame) -> dict[str, dict[str, list]]:
+    """The search space as {component: {param: [values]}} (a fixed table of a few hundred rows)."""
+    out: dict[str, dict[str, list]] = {}
+    for r in space.select("component", "param", "value").collect():
+        per = out.setdefault(r["component"], {})
+        if r["param"] is not None:
+            per.setdefault(r["param"], []).append(json.loads(r["value"]))
+    return out
+
+
+def draw_specs(options: dict[str, dict[str, list]], n: int, max_depth: int = 3, seed: int = 42,
+               classifiers: tuple = NB_CLASSIFIERS, transformers: tuple = FAST_TRANSFORMERS) -> list[list[tuple[str, dict]]]:
+    """``n`` distinct random specs: up to ``max_depth - 1`` transformers, then a classifier, each setting drawn from its listed values."""
+    import random
+
+    rng = random.Random(seed)
+    clfs = sorted(c for c in classifiers if c in options)
+    trs = sorted(t for t in transformers if t in options)
+    if not clfs:
+        return []
+    specs, seen = [], set()
+    for _ in range(n * 20):
+        if len(specs) == n:
+            break
+        depth = rng.randint(1, max(1, max_depth))
+        steps = [rng.choice(trs) for _ in range(depth - 1)] if trs else []
+        steps.append(rng.choice(clfs))
+        spec = [(name, {k: rng.choice(sorted(v, key=repr)) for k, v in sorted(options[name].items())}) for name in steps]
+        text = spec_text(spec)
+        if text not in seen:
+            seen.add(text)
+            specs.append(spec)
+    return specs
+
+
+def inner_split(train: DataFrame, keys: list[str], k: int = 5, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """(inner training rows, inner test rows) of a seeded stratified k-fold split, with the fold added to the keys as ``inner``.
+
+    Each row is copied into the k - 1 training sets it belongs to, so all
+    folds of every group are fitted together in one plan.
+    """
+    from ratiolab.operators.sampling import stratified_folds
+
+    folded = stratified_folds(train, k=k, seed=seed, group=keys)
+    fit = folded.select("*", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("inner")).filter(F.col("inner") != F.col("fold")).drop("fold")
+    held = folded.withColumn("inner", F.col("fold")).drop("fold")
+    return fit, held
+
+
+def cross_validate(spec: list[tuple[str, dict]], fit: DataFrame, held: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group: the mean macro F1 of ``spec`` over the inner folds (-inf when the spec cannot be fitted)."""
+    from ratiolab.operators.metrics import f1_macro
+
+    fold_keys = [*keys, "inner"]
+    try:
+        _, pred = fit_predict(spec, fit, held, fold_keys)
+        ok = pred.filter(F.col("error").isNull())
+        per = f1_macro(ok, fold_keys)
+        bad = pred.filter(F.col("error").isNotNull()).select(*keys).distinct()
+        score = per.groupBy(*keys).agg(F.avg("f1_macro").alias("internal_cv_score")).join(bad, keys, "left_anti")
+        failed = bad.select(*keys, F.lit(float("-inf")).alias("internal_cv_score"))
+        return score.unionByName(failed)
+    except Exception:  # a spec that cannot be built or fitted is a failed candidate of every group
+        return held.select(*keys).distinct().select(*keys, F.lit(float("-inf")).alias("internal_cv_score"))
+
+
+def random_search(train: DataFrame, space: DataFrame, keys: list[str], n_candidates: int = 8, max_depth: int = 3, k: int = 5, seed: int = 42,
+                  classifiers: tuple = NB_CLASSIFIERS, transformers: tuple = FAST_TRANSFORMERS, parallelism: int = 4) -> DataFrame:
+    """Every drawn candidate's inner cross-validated score per group: (keys, cand, pipeline, internal_cv_score).
+
+    Candidates are evaluated concurrently (each a batched job over all
+    groups and folds); the inner split is checkpointed once and shared.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    specs = draw_specs(space_options(space), n_candidates, max_depth, seed, classifiers, transformers)
+    fit, held = inner_split(train, keys, k, seed)
+    fit, held = fit.checkpoint(), held.checkpoint()
+
+    def one(i):
+        return cross_validate(specs[i], fit, held, keys).select(*keys, F.lit(i).alias("cand"), F.lit(spec_text(specs[i])).alias("pipeline"), "internal_cv_score").checkpoint()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = list(pool.map(one, range(len(specs))))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def best_candidates(scored: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group, the candidate of highest inner score (ties to the earlier candidate) and the number evaluated."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*keys).orderBy(F.col("internal_cv_score").desc_nulls_last(), "cand")
+    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    return scored.withColumn("pipelines_explored", n).withColumn("__r", F.row_number().over(w)).filter("__r = 1").drop("__r")

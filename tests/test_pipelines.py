@@ -72,3 +72,33 @@ def test_fit_and_score_job(spark, data_root):
         assert r["train_size"] >= 1 and r["fit_time"] >= 0
     with pytest.raises(PL.SpecError):
         EX.fit_and_score(spark, folder, spec=[("KNeighborsClassifier", {"n_neighbors": 5})])
+
+
+def test_draw_specs_are_seeded_distinct_and_listed(spark):
+    options = PL.space_options(_space(spark))
+    a = PL.draw_specs(options, 4, max_depth=3, seed=3, transformers=("StandardScaler", "SelectPercentile"))
+    assert a == PL.draw_specs(options, 4, max_depth=3, seed=3, transformers=("StandardScaler", "SelectPercentile"))
+    assert len({PL.spec_text(s) for s in a}) == len(a)
+    for spec in a:
+        PL.check_spec(spec, _space(spark))
+        assert spec[-1][0] == "GaussianNB" and len(spec) <= 3
+
+
+def test_batched_inner_cross_validation_equals_fold_by_fold(spark):
+    from ratiolab.operators.metrics import f1_macro
+    from ratiolab.operators.sampling import stratified_folds
+
+    df = spark.createDataFrame(_rows(), SCHEMA)
+    spec = [("StandardScaler", {}), ("GaussianNB", {})]
+    fit, held = PL.inner_split(df, ["dataset"], k=5, seed=7)
+    got = {r["dataset"]: r["internal_cv_score"] for r in PL.cross_validate(spec, fit, held, ["dataset"]).collect()}
+    folded = stratified_folds(df, k=5, seed=7, group=["dataset"]).persist()
+    per_fold = {}
+    for f in range(5):
+        _, pred = PL.fit_predict(spec, folded.filter(f"fold != {f}").drop("fold"), folded.filter(f"fold = {f}").drop("fold"), ["dataset"])
+        for r in f1_macro(pred, ["dataset"]).collect():
+            per_fold.setdefault(r["dataset"], []).append(r["f1_macro"])
+    assert set(got) == set(per_fold)
+    for name, scores in per_fold.items():
+        assert len(scores) == 5
+        assert got[name] == pytest.approx(sum(scores) / 5, rel=1e-12)
