@@ -42,6 +42,14 @@ NB_CLASSIFIERS = ("GaussianNB", "BernoulliNB", "MultinomialNB")
 UNSUPPORTED = ("KNeighborsClassifier", "SGDClassifier")
 
 
+def _setting(text: str):
+    """A listed setting: its JSON value, or the text itself when it is not JSON."""
+    try:
+        return json.loads(text)
+    except ValueError:
+        return text
+
+
 class SpecError(ValueError):
     """A spec that names a component or setting the search space does not offer, or that cannot be run."""
 
@@ -109,11 +117,7 @@ def check_spec(spec: list[tuple[str, dict]], space: DataFrame) -> None:
     if not spec or spec[-1][0] not in (*NB_CLASSIFIERS, *MLLIB_CLASSIFIERS, *UNSUPPORTED):
         raise SpecError("a spec ends with a classifier")
     names = sorted({name for name, _ in spec})
-    offered: dict[str, dict[str, list]] = {}
-    for r in space.filter(F.col("component").isin(*names)).select("component", "param", "value").collect():
-        per = offered.setdefault(r["component"], {})
-        if r["param"] is not None:
-            per.setdefault(r["param"], []).append(json.loads(r["value"]))
+    offered = space_options(space.filter(F.col("component").isin(*names)))
     for name, params in spec:
         if name not in offered:
             raise SpecError(f"{name} is not in the search space")
@@ -174,12 +178,20 @@ FAST_TRANSFORMERS = (
 
 
 def space_options(space: DataFrame) -> dict[str, dict[str, list]]:
-    """The search space as {component: {param: [values]}} (a fixed table of a few hundred rows)."""
+    """The search space as {component: {param: [values]}} (a fixed table of a few hundred rows).
+
+    Rows without a component are skipped, and so are settings without a value.
+    """
     out: dict[str, dict[str, list]] = {}
-    for r in space.select("component", "param", "value").collect():
+    for r in space.select("component", "param", "value").distinct().collect():
+        if r["component"] is None:
+            continue
         per = out.setdefault(r["component"], {})
-        if r["param"] is not None:
-            per.setdefault(r["param"], []).append(json.loads(r["value"]))
+        if r["param"] is not None and r["value"] is not None:
+            values = per.setdefault(r["param"], [])
+            v = _setting(r["value"])
+            if v not in values:
+                values.append(v)
     return out
 
 
@@ -223,7 +235,11 @@ def inner_split(train: DataFrame, keys: list[str], k: int = 5, seed: int = 42) -
 
 
 def cross_validate(spec: list[tuple[str, dict]], fit: DataFrame, held: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group: the mean macro F1 of ``spec`` over the inner folds (-inf when the spec cannot be fitted)."""
+    """Per group: the mean macro F1 of ``spec`` over the inner folds; groups whose fit failed score -inf.
+
+    The result is checkpointed, so a spec that cannot be fitted at all is
+    caught here and scores -inf in every group.
+    """
     from ratiolab.operators.metrics import f1_macro
 
     fold_keys = [*keys, "inner"]
@@ -234,7 +250,7 @@ def cross_validate(spec: list[tuple[str, dict]], fit: DataFrame, held: DataFrame
         bad = pred.filter(F.col("error").isNotNull()).select(*keys).distinct()
         score = per.groupBy(*keys).agg(F.avg("f1_macro").alias("internal_cv_score")).join(bad, keys, "left_anti")
         failed = bad.select(*keys, F.lit(float("-inf")).alias("internal_cv_score"))
-        return score.unionByName(failed)
+        return score.unionByName(failed).checkpoint()
     except Exception:  # a spec that cannot be built or fitted is a failed candidate of every group
         return held.select(*keys).distinct().select(*keys, F.lit(float("-inf")).alias("internal_cv_score"))
 
@@ -253,7 +269,7 @@ def random_search(train: DataFrame, space: DataFrame, keys: list[str], n_candida
     fit, held = fit.checkpoint(), held.checkpoint()
 
     def one(i):
-        return cross_validate(specs[i], fit, held, keys).select(*keys, F.lit(i).alias("cand"), F.lit(spec_text(specs[i])).alias("pipeline"), "internal_cv_score").checkpoint()
+        return cross_validate(specs[i], fit, held, keys).select(*keys, F.lit(i).alias("cand"), F.lit(spec_text(specs[i])).alias("pipeline"), "internal_cv_score")
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         parts = list(pool.map(one, range(len(specs))))

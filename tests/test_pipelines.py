@@ -17,7 +17,9 @@ SPACE = "position int, component string, param string, value string"
 def _space(spark):
     return spark.createDataFrame(
         [(0, "GaussianNB", None, None), (1, "StandardScaler", None, None), (2, "SelectPercentile", "percentile", "50"),
-         (2, "SelectPercentile", "percentile", "10"), (3, "KNeighborsClassifier", "n_neighbors", "5")], SPACE)
+         (2, "SelectPercentile", "percentile", "10"), (2, "SelectPercentile", "percentile", "10"), (3, "KNeighborsClassifier", "n_neighbors", "5"),
+         # made-up damaged rows: a setting without a value and a row without a component
+         (1, "StandardScaler", "with_mean", None), (4, None, None, None)], SPACE)
 
 
 def test_spec_text_nests_steps():
