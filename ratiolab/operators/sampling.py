@@ -90,32 +90,49 @@ def sample_stratified(clean: DataFrame, ratio: float, seed: int = 42, stratum: s
     return ranked.join(q.select("dataset", stratum, "quota"), ["dataset", stratum]).filter(F.col("__pick") <= F.col("quota")).select(*out)
 
 
-def kmeans_clusters(clean: DataFrame, k: int = 8, seed: int = 42, max_iter: int = 20, parallelism: int = 8) -> DataFrame:
-    """Each row's k-means cluster (``cluster``) within its dataset.
-
-    MLlib's k-means needs one fit per dataset; datasets (a bounded number)
-    are fitted concurrently from a thread pool, each fit a distributed job.
-    A dataset with fewer than ``k`` distinct rows gets fewer clusters.
+def kmeans_clusters(clean: DataFrame, k: int = 8, seed: int = 42, max_iter: int = 20, tol: float = 1e-4) -> DataFrame:
+    """Each row's k-means cluster (``cluster``) within its dataset, for every dataset in the same jobs.
+
+    Lloyd's iterations run for all datasets at once: each step assigns
+    every row to the nearest centre of its dataset (a broadcast of k x d
+    numbers per dataset, after a size check) and averages the rows per
+    (dataset, cluster) in one map-side combined aggregation.  Centres start
+    at the first k rows in seeded-hash order; a cluster left empty keeps
+    its centre.  Steps stop when no centre moves by more than ``tol``
+    (squared distance) or after ``max_iter`` steps.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
-    clean = clean.persist()
-    names = [r["dataset"] for r in clean.select("dataset").distinct().collect()]
-
-    def one(name):
-        rows = clean.filter(F.col("dataset") == F.lit(name)).withColumn("__v", array_to_vector("features"))
-        model = KMeans(featuresCol="__v", predictionCol="cluster", k=k, seed=seed, maxIter=max_iter).fit(rows)
-        return model.transform(rows).drop("__v")
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = list(pool.map(one, names))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+    from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+
+    spark = clean.sparkSession
+    rows = clean.persist()
+    ranked = seeded_rank(rows.select("dataset", "row_id", "features"), ["dataset"], seeded_hash(seed, "kmeans-init", "row_id"), out="__kr")
+    centres: dict = {}
+    for r in ranked.filter(F.col("__kr") <= k).select("dataset", "__kr", "features").collect():
+        centres.setdefault(r["dataset"], {})[int(r["__kr"]) - 1] = list(r["features"])
+    centres = {d: [c[i] for i in sorted(c)] for d, c in centres.items()}
+    schema = StructType([rows.schema["dataset"], StructField("__centres", ArrayType(ArrayType(DoubleType())))])
+
+    def assign(current: dict) -> DataFrame:
+        table = spark.createDataFrame(list(current.items()), schema)
+        j = rows.join(broadcast_if_small(table), "dataset")
+        dist = F.transform("__centres", lambda c, i: F.struct(
+            F.aggregate(F.zip_with("features", c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v).alias("d"), i.alias("i")))
+        return j.withColumn("cluster", F.array_min(dist)["i"].cast("int")).drop("__centres")
+
+    for _ in range(max_iter):
+        means = assign(centres).groupBy("dataset", "cluster").agg(Summarizer.mean(array_to_vector("features")).alias("m"))
+        moved = 0.0
+        new = {d: list(c) for d, c in centres.items()}
+        for r in means.select("dataset", "cluster", vector_to_array("m").alias("m")).collect():
+            old = new[r["dataset"]][r["cluster"]]
+            moved = max(moved, sum((a - b) ** 2 for a, b in zip(old, r["m"])))
+            new[r["dataset"]][r["cluster"]] = list(r["m"])
+        centres = new
+        if moved <= tol:
+            break
+    return assign(centres)
 
 
 def sample_kmeans(clean: DataFrame, ratio: float, k: int = 8, seed: int = 42) -> DataFrame:

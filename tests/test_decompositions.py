@@ -200,3 +200,23 @@ def test_combine_features_concatenates_branches(spark):
     for r in out:
         assert len(r["features"]) == 8
         assert r["features"][4:] == [1.0 if v > 0 else 0.0 for v in raw[r["row_id"]]]
+
+
+def test_kmeans_reaches_a_lloyd_fixed_point(spark):
+    rng = np.random.default_rng(6)
+    rows = []
+    for name, n in (("hot", 400), ("cold", 40)):
+        for i in range(n):
+            centre = [(0, 0), (6, 0), (0, 6)][i % 3]
+            rows.append((name, len(rows), [centre[0] + rng.normal(), centre[1] + rng.normal()], 0))
+    out = S.kmeans_clusters(_frame(spark, rows), k=3, seed=4, max_iter=50, tol=0.0).collect()
+    assert len(out) == len(rows)
+    for name in ("hot", "cold"):
+        mine = [r for r in out if r["dataset"] == name]
+        x = np.array([r["features"] for r in mine])
+        lab = np.array([r["cluster"] for r in mine])
+        means = {c: x[lab == c].mean(0) for c in set(lab)}
+        for xi, li in zip(x, lab):
+            d = {c: ((xi - m) ** 2).sum() for c, m in means.items()}
+            assert d[li] <= min(d.values()) + 1e-9
+        assert len(means) == 3
