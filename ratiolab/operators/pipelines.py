@@ -286,3 +286,89 @@ def best_candidates(scored: DataFrame, keys: list[str]) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(F.col("internal_cv_score").desc_nulls_last(), "cand")
     n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     return scored.withColumn("pipelines_explored", n).withColumn("__r", F.row_number().over(w)).filter("__r = 1").drop("__r")
+
+
+# Refits of stored winners.
+
+
+def parse_pipeline(text: str) -> list[tuple[str, dict]]:
+    """A logged call expression as a spec, innermost step first.
+
+    Expressions are Python call syntax, so Python's own ``ast`` reads them.
+    Only chains over ``input_matrix`` map to a spec; branches
+    (``CombineDFs``) raise ``SpecError``.
+    """
+    import ast
+
+    try:
+        node = ast.parse(text, mode="eval").body
+    except SyntaxError as exc:
+        raise SpecError(f"unreadable pipeline: {exc.msg}") from None
+    steps = []
+    while isinstance(node, ast.Call) and isinstance(node.func, ast.Name):
+        name = node.func.id
+        if name == "CombineDFs" or len(node.args) != 1:
+            raise SpecError(f"{name} joins branches; only chains are refitted")
+        try:
+            params = {kw.arg.split("__", 1)[-1]: ast.literal_eval(kw.value) for kw in node.keywords}
+        except ValueError:
+            raise SpecError(f"{name} has a setting that is not a literal") from None
+        steps.append((name, params))
+        node = node.args[0]
+    if not (isinstance(node, ast.Name) and node.id == "input_matrix") or not steps:
+        raise SpecError("a pipeline is a chain of calls over input_matrix")
+    spec = steps[::-1]
+    if spec[-1][0] in UNSUPPORTED:
+        raise SpecError(f"{spec[-1][0]} has no Spark counterpart here")
+    return spec
+
+
+def refit_cells(cells: DataFrame, folded: DataFrame, keys: list[str], parallelism: int = 4) -> DataFrame:
+    """Refit each cell's winner on its whole training fold and score it (macro F1) on its test fold.
+
+    ``cells`` holds ``keys`` (including ``dataset`` and ``cv_iter``) and
+    ``fitted_pipeline``; ``folded`` holds each dataset's rows with their
+    ``fold``.  Cells sharing a winner are refitted together in one plan,
+    one plan per distinct winner (concurrently); ``refit_time`` is that
+    plan's wall time.  Winners that cannot be read or fitted get a null
+    score and an ``error``.
+    """
+    import time
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+    from ratiolab.operators.metrics import f1_macro
+
+    cells = cells.select(*keys, "fitted_pipeline").filter(F.col("fitted_pipeline").isNotNull()).distinct().persist()
+    winners = [r["fitted_pipeline"] for r in cells.select("fitted_pipeline").distinct().collect()]
+
+    def one(text):
+        mine = cells.filter(F.col("fitted_pipeline") == F.lit(text)).drop("fitted_pipeline")
+        t0 = time.perf_counter()
+        try:
+            spec = parse_pipeline(text)
+            rows = folded.join(F.broadcast(mine), "dataset")
+            train = rows.filter(F.col("fold") != F.col("cv_iter")).drop("fold")
+            test = rows.filter(F.col("fold") == F.col("cv_iter")).drop("fold")
+            _, pred = fit_predict(spec, train, test, keys)
+            bad = pred.filter(F.col("error").isNotNull()).groupBy(*keys).agg(F.max("error").alias("error"))
+            score = f1_macro(pred.filter(F.col("error").isNull()), keys).select(*keys, F.col("f1_macro").alias("score_refitted"))
+            out = mine.join(score, keys, "left").join(bad, keys, "left").withColumn("fitted_pipeline", F.lit(text)).checkpoint()
+            return out.withColumn("refit_time", F.lit(time.perf_counter() - t0))
+        except Exception as exc:  # an unreadable or unfittable winner is reported on its cells
+            msg = f"{type(exc).__name__}: {str(exc).splitlines()[0][:300] if str(exc) else ''}"
+            return mine.select(*keys, F.lit(None).cast("double").alias("score_refitted"), F.lit(msg).alias("error"),
+                               F.lit(text).alias("fitted_pipeline"), F.lit(None).cast("double").alias("refit_time"))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = list(pool.map(one, winners))
+    cols = [*keys, "fitted_pipeline", "score_refitted", "refit_time", "error"]
+    if not parts:
+        empty = StructType([*[cells.schema[k] for k in keys], StructField("fitted_pipeline", StringType()), StructField("score_refitted", DoubleType()),
+                            StructField("refit_time", DoubleType()), StructField("error", StringType())])
+        return cells.sparkSession.createDataFrame([], empty)
+    out = parts[0].select(*cols)
+    for p in parts[1:]:
+        out = out.unionByName(p.select(*cols))
+    return out

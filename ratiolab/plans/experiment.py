@@ -218,3 +218,51 @@ def random_search(spark: SparkSession, folder: str, n_candidates: int = 8, max_d
     train = train_all.join(picked, ["row_id", "dataset"], "left_semi").select("row_id", "dataset", "features", "label")
     scored = PL.random_search(train, T.read_table(spark, folder, "search_space"), ["dataset"], n_candidates, max_depth, k, seed)
     return PL.best_candidates(scored, ["dataset"]).select("dataset", "cand", "pipeline", "internal_cv_score", "pipelines_explored")
+
+
+def _winner_folds(spark: SparkSession, folder: str, datasets: DataFrame, k: int, seed: int) -> DataFrame:
+    """Imputed rows of the given datasets with their rebuilt seeded stratified fold."""
+    rows = imputed_rows(spark, folder).join(datasets, "dataset", "left_semi")
+    return S.stratified_folds(rows, k=k, seed=seed).select("dataset", "row_id", "features", "label", "fold")
+
+
+def refit_full(spark: SparkSession, folder: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Every run-log cell's winner refitted on its whole training fold (no new search) and scored on the same test fold.
+
+    Folds are rebuilt per dataset with ``k`` folds and ``seed``.  Winners
+    that are not chains of components with a Spark counterpart here get a
+    null score and an error text.
+    """
+    from ratiolab.operators import pipelines as PL
+
+    keys = R.RUN_KEY
+    cells = T.run_log(spark, folder).filter(F.col("fitted_pipeline").isNotNull()).select(*keys, "fitted_pipeline")
+    folded = _winner_folds(spark, folder, cells.select("dataset").distinct(), k, seed).persist()
+    return PL.refit_cells(cells, folded, keys)
+
+
+def refit_backfill(spark: SparkSession, folder: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Run-log cells with their refit score, refitting only winners that still lack one.
+
+    A cell lacks a refit score when the run log has none and the refit log
+    holds no successful refit for it.  Stored values are kept; new scores
+    fill the gaps (``source`` tells which), and the new refit time is added.
+    """
+    from ratiolab.operators import pipelines as PL
+
+    keys = R.RUN_KEY
+    stored = R.backfill_refits(T.run_log(spark, folder, distinct=False), T.refit_log(spark, folder)).persist()
+    runs = T.run_log(spark, folder).select(*keys, "fitted_pipeline").distinct()
+    lacking = stored.filter(F.col("score_refitted").isNull()).join(runs.filter(F.col("fitted_pipeline").isNotNull()), keys)
+    folded = _winner_folds(spark, folder, lacking.select("dataset").distinct(), k, seed).persist()
+    new = PL.refit_cells(lacking.select(*keys, "fitted_pipeline"), folded, keys).select(
+        *keys, F.col("score_refitted").alias("new_score"), F.col("refit_time").alias("new_time"), "error")
+    j = stored.join(new, keys, "left")
+    filled = F.col("score_refitted").isNull() & F.col("new_score").isNotNull()
+    return j.select(
+        *keys, "old_score_refitted",
+        F.coalesce("score_refitted", "new_score").alias("score_refitted"),
+        F.when(filled, F.col("new_time")).otherwise(F.col("refit_time")).alias("refit_time"),
+        F.when(F.col("score_refitted").isNotNull(), F.lit("stored")).when(filled, F.lit("refit")).alias("source"),
+        F.col("error"),
+    )

@@ -104,3 +104,31 @@ def test_batched_inner_cross_validation_equals_fold_by_fold(spark):
     for name, scores in per_fold.items():
         assert len(scores) == 5
         assert got[name] == pytest.approx(sum(scores) / 5, rel=1e-12)
+
+
+def test_parse_pipeline_reads_logged_chains():
+    text = ("GaussianNB(SelectPercentile(StandardScaler(input_matrix), SelectPercentile__percentile=50))")
+    assert PL.parse_pipeline(text) == [("StandardScaler", {}), ("SelectPercentile", {"percentile": 50}), ("GaussianNB", {})]
+    assert PL.parse_pipeline(PL.spec_text([("Normalizer", {"norm": "l1"}), ("LogisticRegression", {"penalty": "l2", "C": 0.01})])) == [
+        ("Normalizer", {"norm": "l1"}), ("LogisticRegression", {"penalty": "l2", "C": 0.01})]
+    for bad in ("KNeighborsClassifier(CombineDFs(RobustScaler(input_matrix), input_matrix), KNeighborsClassifier__n_neighbors=1)",
+                "SGDClassifier(input_matrix, SGDClassifier__alpha=0.01)", "GaussianNB(other_matrix)", "GaussianNB(input_matrix"):
+        with pytest.raises(PL.SpecError):
+            PL.parse_pipeline(bad)
+
+
+def test_refit_cells_matches_a_direct_fit(spark):
+    rows = _rows()
+    folded = spark.createDataFrame([(r[0], r[1], r[2], r[3], r[1] % 5) for r in rows], "dataset string, row_id long, features array<double>, label int, fold int")
+    cells = spark.createDataFrame([("r", "big", 2, "GaussianNB(StandardScaler(input_matrix))"), ("r", "small", 0, "GaussianNB(StandardScaler(input_matrix))"),
+                                   ("r", "big", 1, "SGDClassifier(input_matrix)")], "run_id string, dataset string, cv_iter int, fitted_pipeline string")
+    out = {(r["dataset"], r["cv_iter"]): r for r in PL.refit_cells(cells, folded, ["run_id", "dataset", "cv_iter"]).collect()}
+    assert out[("big", 1)]["score_refitted"] is None and "SGDClassifier" in out[("big", 1)]["error"]
+    from ratiolab.operators.metrics import f1_macro
+
+    for name, f in (("big", 2), ("small", 0)):
+        part = folded.filter(f"dataset = '{name}'")
+        _, pred = PL.fit_predict([("StandardScaler", {}), ("GaussianNB", {})], part.filter(f"fold != {f}").drop("fold"), part.filter(f"fold = {f}").drop("fold"), ["dataset"])
+        want = f1_macro(pred, ["dataset"]).collect()[0]["f1_macro"]
+        assert out[(name, f)]["score_refitted"] == pytest.approx(want, rel=1e-12)
+        assert out[(name, f)]["error"] is None
