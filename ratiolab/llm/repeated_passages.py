@@ -135,7 +135,7 @@ def repeated_spans(docs: DataFrame, into: str = "spans", length: int = 200, digi
     digits = docs.select("text").mapInArrow(_scan(length, digit, True), "digit long")
     repeated = checkpointed(digits.groupBy("digit").count().where("count > 1").select("digit"))
     runs = docs.mapInArrow(_scan(length, digit, False), "digit long, run long, doc_id long, copy int, first long, strings int")
-    runs = stored(runs.join(small_or_shuffled(repeated, 32), "digit"))
+    runs = stored(runs.join(repeated, "digit"))
     texts = runs.groupBy("digit", "run").agg(F.count("*").alias("copies"), F.min(F.struct(*KEY, "first", "strings")).alias("at"))
     texts = stored(texts)
     unclear = texts.groupBy("digit").count().where("count > 1").select("digit")
@@ -145,7 +145,7 @@ def repeated_spans(docs: DataFrame, into: str = "spans", length: int = 200, digi
     sources = docs.join(small_or_shuffled(unclear, 256), KEY).select("text", "runs")
     strings = sources.mapInArrow(_strings(length), "string long, run long, place int")
     again = checkpointed(strings.groupBy("string").count().where("count > 1").select("string"))
-    places = strings.join(small_or_shuffled(again, 32), "string").groupBy("run").agg(F.collect_set("place").alias("places"))
+    places = strings.join(again, "string").groupBy("run").agg(F.collect_set("place").alias("places"))
     whole = texts.where("copies > 1").select("run", F.lit(None).cast("array<int>").alias("places"))
     single = texts.where("copies = 1").select("run").join(places, "run")
     found = runs.join(whole.union(single), "run").groupBy(*KEY).agg(F.collect_list(F.struct("first", "strings", "places")).alias("found"))
