@@ -33,6 +33,7 @@ CHUNK = 1 << 16  # strings handled at once
 POWERS = powers(BASE, 1 << PLACE_BITS)
 INVERSES = powers(pow(BASE, -1, 2**64), 1 << PLACE_BITS)
 KEY = ["doc_id", "copy"]
+NULL_ID = -(2**63)  # lets rows without an id be joined
 
 
 def _prefix_sums(data: np.ndarray) -> np.ndarray:
@@ -131,7 +132,7 @@ def repeated_spans(docs: DataFrame, into: str = "spans", length: int = 200, digi
     and short texts.  Rows repeated in full repeat each other's text.  A column already named ``into`` is replaced.
     """
     rows = docs.drop(into)
-    docs = docs.select("doc_id", F.hash("text").alias("copy"), "text")
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("doc_id"), F.hash("text").alias("copy"), "text")
     digits = docs.select("text").mapInArrow(_scan(length, digit, True), "digit long")
     repeated = checkpointed(digits.groupBy("digit").count().where("count > 1").select("digit"))
     runs = docs.mapInArrow(_scan(length, digit, False), "digit long, run long, doc_id long, copy int, first long, strings int")
@@ -151,7 +152,7 @@ def repeated_spans(docs: DataFrame, into: str = "spans", length: int = 200, digi
     found = runs.join(whole.union(single), "run").groupBy(*KEY).agg(F.collect_list(F.struct("first", "strings", "places")).alias("found"))
     spans = checkpointed(found.select(*KEY, _merged(length)("found").alias("spans")))
     spans = small_or_shuffled(spans, 128).alias("repeated")
-    same = (F.col("repeated.doc_id") == F.col("rows.doc_id")) & (F.col("repeated.copy") == F.hash("rows.text"))
+    same = (F.col("repeated.doc_id") == F.coalesce("rows.doc_id", F.lit(NULL_ID))) & (F.col("repeated.copy") == F.hash("rows.text"))
     return rows.alias("rows").join(spans, same, "left").select("rows.*", F.col("repeated.spans").alias(into))
 
 
