@@ -80,8 +80,8 @@ def sample_stratified(clean: DataFrame, ratio: float, seed: int = 42, stratum: s
     counts = clean.groupBy("dataset", stratum).agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy("dataset")
     q = counts.withColumn("n", F.sum("c").over(w)).withColumn("m", F.greatest(F.floor(F.lit(float(ratio)) * F.col("n")), F.lit(1)))
-    exact = F.col("m") * F.col("c") / F.col("n")
-    q = q.withColumn("quota", F.floor(exact)).withColumn("rem", exact - F.col("quota"))
+    # Whole-number remainders, so that equal ones tie exactly.
+    q = q.withColumn("rem", (F.col("m") * F.col("c")) % F.col("n")).withColumn("quota", F.expr("(m * c) div n"))
     q = q.withColumn("left", F.col("m") - F.sum("quota").over(w))
     order = Window.partitionBy("dataset").orderBy(F.col("rem").desc(), F.col(stratum))
     q = q.withColumn("quota", (F.col("quota") + F.when(F.row_number().over(order) <= F.col("left"), 1).otherwise(0)).cast("long"))

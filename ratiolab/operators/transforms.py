@@ -20,7 +20,7 @@ import math
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratiolab.operators.guards import broadcast_if_small
@@ -191,17 +191,22 @@ def combine_features(df: DataFrame, left: str, right: str, out_col: str = FEATUR
 def anova_f(df: DataFrame, keys: list[str], col: str = FEATURES) -> DataFrame:
     """Per group and position: the one-way ANOVA F statistic of the values across labels, with its degrees of freedom.
 
-    Built from per-(group, label, position) counts, sums and sums of
-    squares (one aggregation), so no group's values are gathered.
+    Built from per-(group, label, position) counts, means and population
+    variances (one aggregation), so no group's values are gathered and
+    values far from zero lose no precision.  Constant positions have no F.
     """
     long = df.select(*keys, "label", F.posexplode(col).alias("pos", "v"))
-    per = long.groupBy(*keys, "pos", "label").agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("s"), F.sum(F.col("v") * F.col("v")).alias("ss"))
-    tot = per.groupBy(*keys, "pos").agg(
-        F.sum("n").alias("N"), F.sum("s").alias("S"), F.sum("ss").alias("SS"), F.count(F.lit(1)).alias("k"),
-        F.sum(F.col("s") * F.col("s") / F.col("n")).alias("between_raw"),
+    per = long.groupBy(*keys, "pos", "label").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"), F.var_pop("v").alias("var"), F.min("v").alias("lo"), F.max("v").alias("hi")
     )
-    ssb = F.col("between_raw") - F.col("S") * F.col("S") / F.col("N")
-    ssw = F.col("SS") - F.col("between_raw")
+    labels = Window.partitionBy(*keys, "pos")
+    off = F.col("mean") - F.sum(F.col("n") * F.col("mean")).over(labels) / F.sum("n").over(labels)
+    tot = per.withColumn("off", off).groupBy(*keys, "pos").agg(
+        F.sum("n").alias("N"), F.count(F.lit(1)).alias("k"), F.sum(F.col("n") * F.col("var")).alias("within"),
+        F.sum(F.col("n") * F.col("off") * F.col("off")).alias("between"), (F.min("lo") < F.max("hi")).alias("varies"),
+    )
+    ssb = F.when(F.col("varies"), F.col("between"))
+    ssw = F.col("within")
     dfb = F.col("k") - 1
     dfw = F.col("N") - F.col("k")
     f = F.when((dfb > 0) & (dfw > 0) & (ssw > 0), (ssb / dfb) / (ssw / dfw)).when((dfb > 0) & (ssb > 0), F.lit(float("inf")))
@@ -209,14 +214,12 @@ def anova_f(df: DataFrame, keys: list[str], col: str = FEATURES) -> DataFrame:
 
 
 def fit_select_percentile(df: DataFrame, keys: list[str], percentile: float = 10.0, col: str = FEATURES) -> DataFrame:
-    """Per group, the floor(d * percentile / 100) positions of highest F (ties to the lower position), in position order."""
-    from pyspark.sql import Window
-
+    """Per group, the floor(d * percentile / 100) positions of highest F, at least one (ties to the lower position), in position order."""
     f = anova_f(df, keys, col)
     d = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     r = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("f").desc_nulls_last(), "pos"))
     ranked = f.withColumn("__d", d).withColumn("__r", r)
-    kept = ranked.filter(F.col("__r") <= F.floor(F.col("__d") * F.lit(float(percentile)) / 100.0))
+    kept = ranked.filter(F.col("__r") <= F.greatest(F.floor(F.col("__d") * F.lit(float(percentile)) / 100.0), F.lit(1)))
     groups = f.select(*keys).distinct()
     per = kept.groupBy(*keys).agg(F.array_sort(F.collect_list("pos")).alias("__keep"))
     return groups.join(per, keys, "left").select(*keys, F.coalesce("__keep", F.array().cast("array<int>")).alias("__keep"))

@@ -26,25 +26,45 @@ def _requests(spark: SparkSession, folder: str) -> DataFrame:
     return Q.valid_requests(T.read_table(spark, folder, "job_requests"), T.read_table(spark, folder, "dataset_catalog"))
 
 
+SPLIT = ["dataset", "cv", "random_state", "metric"]
+
+
 def _prepared(spark: SparkSession, folder: str, requests: DataFrame, sizes: DataFrame | None = None):
-    """(folded rows, training ranks, sizes, metrics) of the given requests."""
+    """(folded rows, training ranks, sizes, metrics, cells) with the work that requests share done once.
+
+    Requests with equal dataset, folds, seed and metric see the same folds and shuffles, so the one with the smallest id stands
+    for all of them.  Its cells are named by sample size; ``cells`` maps every request's cells to them
+    (``split_id``, ``train_size``).
+    """
     rows = imputed_rows(spark, folder)
     sizes = sizes if sizes is not None else Q.translate_train_sizes(requests, rows)
     reqs = requests.join(sizes.select("request_id").distinct(), "request_id", "left_semi")
-    folded = S.fold_request_rows(S.request_rows(reqs, rows)).persist()
-    ranked = S.rank_training(folded).persist()
-    metrics = Q.choose_metric(reqs, T.read_table(spark, folder, "labelled_rows")).select("request_id", "metric")
-    return folded, ranked, sizes, metrics
+    metrics = Q.choose_metric(reqs, T.read_table(spark, folder, "labelled_rows")).select("request_id", F.coalesce("metric", F.lit("f1_macro")).alias("metric"))
+    known = reqs.join(metrics, "request_id").select("request_id", *SPLIT)
+    shared = known.groupBy(*SPLIT).agg(F.min("request_id").alias("split_id"))
+    same = [known[c].eqNullSafe(shared[c]) for c in SPLIT]
+    splits = known.join(F.broadcast(shared), same).select("request_id", "split_id").checkpoint()
+    cells = sizes.join(F.broadcast(splits), "request_id").select("request_id", "split_id", "sampling_ratio", F.col("train_size").cast("long").alias("train_size")).checkpoint()
+    own = splits.where("request_id = split_id").select("request_id")
+    folded = S.fold_request_rows(S.request_rows(reqs.join(F.broadcast(own), "request_id", "left_semi"), rows)).checkpoint()
+    ranked = S.rank_training(folded).checkpoint()
+    sizes = cells.select(F.col("split_id").alias("request_id"), F.col("train_size").cast("double").alias("sampling_ratio"), "train_size").distinct()
+    return folded, ranked, sizes, metrics, cells
+
+
+def _by_size(df: DataFrame) -> DataFrame:
+    """Results of shared cells, named for the join with ``cells``."""
+    return df.withColumnsRenamed({"request_id": "split_id", "sampling_ratio": "train_size"}).withColumn("train_size", F.col("train_size").cast("long"))
 
 
 def learning_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Gaussian naive Bayes learning curve of every valid request: one scored row per cell."""
     reqs = _requests(spark, folder)
-    folded, ranked, sizes, metrics = _prepared(spark, folder, reqs)
-    curve = E.gaussian_nb_learning_curve(folded, ranked, sizes, metrics)
+    folded, ranked, sizes, metrics, cells = _prepared(spark, folder, reqs)
+    curve = _by_size(E.gaussian_nb_learning_curve(folded, ranked, sizes, metrics).drop("train_sizes"))
     ds = reqs.select("request_id", "dataset", "max_time_mins")
-    return curve.join(F.broadcast(ds), "request_id").select(
-        "request_id", "dataset", "max_time_mins", "sampling_ratio", "cv_iter", "train_sizes", "score", "score_refitted", "train_score"
+    return curve.join(F.broadcast(cells), ["split_id", "train_size"]).join(F.broadcast(ds), "request_id").select(
+        "request_id", "dataset", "max_time_mins", "sampling_ratio", "cv_iter", F.col("train_size").alias("train_sizes"), "score", "score_refitted", "train_score"
     )
 
 
@@ -70,42 +90,41 @@ def _space(spark: SparkSession, folder: str, requests: DataFrame) -> DataFrame:
 
 def _search(spark: SparkSession, folder: str, reqs: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """Batched search, winner refit and scoring for every cell of the given requests."""
-    folded, ranked, sizes, metrics = _prepared(spark, folder, reqs, sizes)
+    folded, ranked, sizes, metrics, cells = _prepared(spark, folder, reqs, sizes)
     space = _space(spark, folder, reqs)
     cand_table = E.nb_candidates(space.select("component", "param", "value"))
     cands = cand_table.collect()  # the closed-form part of the configured spaces: a short list of settings
     allowed = space.select("request_id", "component").distinct().join(F.broadcast(cand_table.select("component", "cand")), "component").select("request_id", "cand")
 
-    samples = E.sample_rows(ranked, sizes).persist()
-    cells = samples.groupBy(*E.CELL).agg(F.max("train_size").alias("train_sizes"))
+    shared, own = ["split_id", "cv_iter", "train_size"], ["request_id", "cv_iter", "sampling_ratio"]
+    grid = ranked.select(F.col("request_id").alias("split_id"), "cv_iter").distinct().join(F.broadcast(cells), "split_id")
     if cands:
-        searched = E.nb_search(samples.join(broadcast_if_small(allowed.select("request_id").distinct()), "request_id", "left_semi"), cands)
-        searched = searched.join(broadcast_if_small(allowed), ["request_id", "cand"], "left_semi")
-    else:
-        searched = cells.select(*E.CELL, F.lit(None).cast("int").alias("cand"), F.lit(None).cast("double").alias("internal_cv_score"), F.lit(0).cast("long").alias("pipelines_explored")).limit(0)
-    chosen = searched.select(*E.CELL, "cand")
-    classes = folded.groupBy("request_id").agg((F.max("label") + 1).alias("n_classes"))
-    on_sample = E.fit_candidates(samples, E.CELL, cands, chosen) if cands else None
-    test = folded.withColumn("cv_iter", F.col("fold"))
-    if on_sample is not None:
-        fold_chosen = chosen
-        on_fold = E.fit_candidates(ranked.join(broadcast_if_small(chosen.select("request_id", "cv_iter", "sampling_ratio")), ["request_id", "cv_iter"]), E.CELL, cands, fold_chosen)
-        keys = E.CELL
-        t = test.join(broadcast_if_small(chosen.select(*E.CELL)), ["request_id", "cv_iter"])
-        p_test = _predict(t, on_sample, keys, classes).persist()
-        p_refit = _predict(t, on_fold, keys, classes).persist()
-        p_train = _predict(samples.join(broadcast_if_small(chosen.select(*E.CELL)), E.CELL, "left_semi"), on_sample, keys, classes).persist()
-        score = E.score_cells(p_test, keys, metrics)
-        refit = E.score_cells(p_refit, keys, metrics).withColumnRenamed("score", "score_refitted")
-        train = E.score_cells(p_train, keys, metrics).withColumnRenamed("score", "train_score")
-        result = searched.join(score, keys, "left").join(refit, keys, "left").join(train, keys, "left")
+        samples = E.sample_rows(ranked, sizes)
+        scored = _by_size(E.nb_search(samples, cands).checkpoint())
+        won = E.best_allowed(scored.join(F.broadcast(cells), ["split_id", "train_size"]), allowed, [*own, "split_id", "train_size"]).checkpoint()
+        chosen = won.select(F.col("split_id").alias("request_id"), "cv_iter", F.col("train_size").cast("double").alias("sampling_ratio"), "cand").distinct()
+        fold = ["request_id", "cv_iter"]
+        classes = folded.groupBy("request_id").agg((F.max("label") + 1).alias("n_classes"))
+        on_sample = E.fit_candidates(samples, E.CELL, cands, chosen).checkpoint()
+        on_fold = E.fit_candidates(ranked, fold, cands, chosen.select(*fold, "cand").distinct()).checkpoint()
+        test = folded.withColumn("cv_iter", F.col("fold"))
+        score = E.score_cells(_predict(test, on_sample, fold, classes).checkpoint(), [*E.CELL, "cand"], metrics)
+        refit = E.score_cells(_predict(test, on_fold, fold, classes).checkpoint(), [*fold, "cand"], metrics)
+        train = E.score_cells(_predict(samples, on_sample, E.CELL, classes).checkpoint(), [*E.CELL, "cand"], metrics)
+        result = won.join(_by_size(score), [*shared, "cand"], "left").join(_by_size(train.withColumnRenamed("score", "train_score")), [*shared, "cand"], "left")
+        refit = refit.withColumnsRenamed({"request_id": "split_id", "score": "score_refitted"})
+        result = result.join(refit, ["split_id", "cv_iter", "cand"], "left").drop("split_id", "train_size")
     else:
-        result = searched.withColumn("score", F.lit(None).cast("double")).withColumn("score_refitted", F.lit(None).cast("double")).withColumn("train_score", F.lit(None).cast("double"))
+        result = grid.limit(0).selectExpr(*own, "0 cand", "0L pipelines_explored", *[f"0D {c}" for c in ("score", "train_score", "score_refitted")])
     result = result.join(broadcast_if_small(cand_table.select("cand", "pipeline")), "cand", "left")
-    out = cells.join(result, E.CELL, "left")
-    failed = F.col("cand").isNull()
-    errors = F.when(failed, F.struct(F.lit("fitting").alias("phase"), F.lit("NoCandidate").alias("error"),
-                                     F.lit("no closed-form classifier of the search space could be fitted on this sample").alias("message")))
+    out = grid.select(*own, F.col("train_size").alias("train_sizes")).join(result, own, "left")
+    unfitted = F.col("cand").isNull()
+    unscored = ~unfitted & F.col("score").isNull()
+    failed = unfitted | unscored
+    errors = F.when(unfitted, F.struct(F.lit("fitting").alias("phase"), F.lit("NoCandidate").alias("error"),
+                                       F.lit("no closed-form classifier of the search space could be fitted on this sample").alias("message")))
+    errors = errors.when(unscored, F.struct(F.lit("scoring").alias("phase"), F.lit("UndefinedMetric").alias("error"),
+                                            F.lit("the request's metric has no value on this test fold").alias("message")))
     meta = reqs.select("request_id", "dataset", "max_time_mins", F.coalesce(F.trim("name"), F.lit("unk")).alias("name"))
     return out.join(F.broadcast(meta), "request_id").select(
         "request_id", "dataset", "max_time_mins", "sampling_ratio", "cv_iter", "train_sizes",
@@ -118,10 +137,11 @@ def _search(spark: SparkSession, folder: str, reqs: DataFrame, sizes: DataFrame
 
 
 def _predict(rows: DataFrame, models: DataFrame, keys: list[str], classes: DataFrame) -> DataFrame:
-    """Rows scored by the one model of their cell, with class probabilities for log-loss and AUC."""
+    """Rows scored by every model with the same ``keys``, with class probabilities for log-loss and AUC."""
     from ratiolab.operators.experiment import _loglik
 
-    m = models.select(*keys, "kind", "classes")
+    names = [c for c in (*E.CELL, "cand") if c in models.columns]
+    m = models.select(*names, "kind", "classes")
     j = rows.join(broadcast_if_small(m), keys).join(F.broadcast(classes), "request_id")
     s = F.transform("classes", lambda c: F.struct(_loglik(F.col("kind"), c, F.col("features")).alias("ll"), (-c["label"]).alias("neg"), c["label"].alias("label")))
     j = j.withColumn("__s", s)
@@ -129,7 +149,7 @@ def _predict(rows: DataFrame, models: DataFrame, keys: list[str], classes: DataF
     norm = top + F.log(F.aggregate("__s", F.lit(0.0), lambda acc, x: acc + F.exp(x["ll"] - top)))
     probs = F.transform(F.sequence(F.lit(0), F.col("n_classes") - 1), lambda code: F.coalesce(
         F.aggregate("__s", F.lit(None).cast("double"), lambda acc, x: F.when(x["label"] == code, F.exp(x["ll"] - norm)).otherwise(acc)), F.lit(0.0)))
-    return j.select(*keys, "row_id", "label", F.array_max("__s")["label"].alias("prediction"), probs.alias("probability"))
+    return j.select(*names, "row_id", "label", F.array_max("__s")["label"].alias("prediction"), probs.alias("probability"))
 
 
 def run_sampling_experiment(spark: SparkSession, folder: str) -> DataFrame:
