@@ -288,19 +288,28 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[Column]) -> DataFr
     return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 
 
-def backfill_refits(runs: DataFrame, refits: DataFrame) -> DataFrame:
-    """Fill missing refit scores of cells with a winner from the refit log, keeping the old value."""
-    run = latest_per_key(runs, RUN_KEY, [F.col("written_at").desc(), F.col("score_refitted").desc_nulls_last(), F.col("fitted_pipeline").asc_nulls_last()])
+def merge_refits(runs: DataFrame, refits: DataFrame) -> DataFrame:
+    """All runs with missing refit scores of cells with a winner filled from the refit log.
+
+    Of differing rows that share a run key only the newest is filled; it has ``newest`` = true.  ``old_score_refitted``
+    and ``refit_time`` say what was filled in.  Merging the same refits again changes nothing.
+    """
+    newest = Window.partitionBy(*RUN_KEY).orderBy(
+        F.col("written_at").desc(), F.col("score_refitted").desc_nulls_last(), F.col("fitted_pipeline").asc_nulls_last()
+    )
+    run = runs.withColumns({"newest": F.row_number().over(newest) == 1, "old_score_refitted": F.col("score_refitted")})
     ref = latest_per_key(refits, RUN_KEY, [F.col("refit_ts").desc(), F.col("score_refitted").desc_nulls_last(), F.col("refit_time").desc_nulls_last()])
     ref = ref.select(*RUN_KEY, F.col("score_refitted").alias("new_score"), F.col("refit_time").alias("new_time"))
-    j = run.select(*RUN_KEY, "fitted_pipeline", F.col("score_refitted").alias("old_score_refitted")).join(ref, RUN_KEY, "left")
-    pending = F.col("fitted_pipeline").isNotNull() & F.col("old_score_refitted").isNull()
-    return j.select(
-        *RUN_KEY,
-        "old_score_refitted",
-        F.when(pending, F.col("new_score")).otherwise(F.col("old_score_refitted")).alias("score_refitted"),
-        F.when(pending, F.col("new_time")).alias("refit_time"),
+    pending = F.col("newest") & F.col("fitted_pipeline").isNotNull() & F.col("old_score_refitted").isNull()
+    merged = run.join(ref, RUN_KEY, "left").withColumns(
+        {"score_refitted": F.when(pending, F.col("new_score")).otherwise(F.col("old_score_refitted")), "refit_time": F.when(pending, F.col("new_time"))}
     )
+    return merged.select(*runs.columns, "newest", "old_score_refitted", "refit_time")
+
+
+def backfill_refits(runs: DataFrame, refits: DataFrame) -> DataFrame:
+    """Refit scores before and after the merge, one row per run key."""
+    return merge_refits(runs, refits).where("newest").select(*RUN_KEY, "old_score_refitted", "score_refitted", "refit_time")
 
 
 def export_runs_flat(runs: DataFrame) -> DataFrame:

@@ -76,9 +76,9 @@ def analyse_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_reports(spark: SparkSession, folder: str, out_folder: str) -> list[str]:
-    """Write each report as ``<out_folder>/<report>`` Parquet; returns the report names written."""
+    """Write each report as ``<out_folder>/<report>`` Parquet, which must not exist; returns the report names written."""
     names = []
     for name, df in report_tables(spark, folder).items():
-        df.write.mode("overwrite").parquet(f"{out_folder.rstrip('/')}/{name}")
+        df.write.parquet(f"{out_folder.rstrip('/')}/{name}")
         names.append(name)
     return names

@@ -170,11 +170,6 @@ def rerun_best_ratio_long_budget(spark: SparkSession, folder: str) -> DataFrame:
     return res.select("request_id", "dataset", "max_time_mins", "sampling_ratio", "cv_iter", "train_sizes", "score", "score_refitted", "pipelines_explored", "errors")
 
 
-def write_run_log(runs: DataFrame, path: str) -> None:
-    """Append run-log rows as Parquet partitioned by budget and dataset."""
-    runs.write.mode("append").partitionBy("max_time_mins", "dataset").parquet(path)
-
-
 # One pipeline spec: standardise, keep the better half of the positions by ANOVA F, Gaussian naive Bayes.
 DEFAULT_SPEC = [("StandardScaler", {}), ("SelectPercentile", {"percentile": 50}), ("GaussianNB", {})]
 

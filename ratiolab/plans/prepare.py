@@ -9,6 +9,7 @@ from ratiolab.operators import prepare as P
 from ratiolab.operators import reports as R
 from ratiolab.operators import requests as Q
 from ratiolab.operators import sampling as S
+from ratiolab.sources import outputs as O
 from ratiolab.sources import tables as T
 
 CLEAN_CTE = """
@@ -159,9 +160,20 @@ def clean_rows(spark: SparkSession, folder: str) -> DataFrame:
     return P.clean_rows(_rows(spark, folder))[0]
 
 
-def ingest_labelled_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid labelled rows with NaN as null and integer labels."""
-    return clean_rows(spark, folder)
+def ingest_labelled_dataset(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Valid labelled rows with NaN as null and integer labels.
+
+    With ``out_folder``, these go to ``clean`` there, partitioned by dataset, the others with a reason to ``quarantine``
+    and the codes of all labels to ``label_dictionary``.
+    """
+    clean, bad = P.clean_rows(_rows(spark, folder))
+    if out_folder is None:
+        return clean
+    out_folder = out_folder.rstrip("/")
+    O.write_partitioned(clean, f"{out_folder}/clean", "dataset")
+    bad.write.parquet(f"{out_folder}/quarantine")
+    label_dictionary(spark, folder).write.parquet(f"{out_folder}/label_dictionary")
+    return spark.read.schema(clean.schema).parquet(f"{out_folder}/clean").select(*clean.columns)
 
 
 def label_dictionary(spark: SparkSession, folder: str) -> DataFrame:

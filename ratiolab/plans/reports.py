@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratiolab.operators import reports as R
+from ratiolab.sources import outputs as O
 from ratiolab.sources import tables as T
 
 # Shared DuckDB building blocks: the run log with exact repeats once and NaN as null.
@@ -298,14 +299,29 @@ def candidates_explored(spark: SparkSession, folder: str) -> DataFrame:
     return R.candidates_explored(T.read_table(spark, folder, "run_log"), T.read_table(spark, folder, "candidate_log"))
 
 
-def backfill_refits(spark: SparkSession, folder: str) -> DataFrame:
-    """Refit scores merged into the run log by run key."""
-    return R.backfill_refits(T.run_log(spark, folder, distinct=False), T.refit_log(spark, folder))
+def backfill_refits(spark: SparkSession, folder: str, stored_log: str | None = None) -> DataFrame:
+    """Refit scores merged into the run log by run key.
 
+    With ``stored_log``, the folder that ``ingest_run_logs`` wrote, refits are merged into its newest version.  If
+    they fill any score, the result is written as the next version.
+    """
+    refits = T.refit_log(spark, folder)
+    if stored_log is None:
+        return R.backfill_refits(T.run_log(spark, folder, distinct=False), refits)
+    runs, version = O.latest_run_log(spark, stored_log, T.run_log(spark, folder).schema)
+    merged = R.merge_refits(runs, refits)
+    if not merged.where("old_score_refitted IS NULL AND score_refitted IS NOT NULL").isEmpty():
+        O.write_run_log(merged.select(*runs.columns), stored_log, version + 1)
+    return R.backfill_refits(runs, refits)
 
-def export_runs_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The run log flattened for CSV: nested columns as JSON text."""
-    return R.export_runs_flat(_runs(spark, folder))
+
+def export_runs_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The run log flattened for CSV: nested columns as JSON text.  Written to ``out`` and read back if given."""
+    flat = R.export_runs_flat(_runs(spark, folder))
+    if out is None:
+        return flat
+    O.write_csv(flat, out)
+    return O.read_csv(spark, out, flat.schema)
 
 
 INGESTED_COLUMNS = [
@@ -315,6 +331,13 @@ INGESTED_COLUMNS = [
 ]
 
 
-def ingest_run_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """All run-log rows, exact repeats once, NaN stored as null."""
-    return _runs(spark, folder).select(*INGESTED_COLUMNS)
+def ingest_run_logs(spark: SparkSession, folder: str, stored_log: str | None = None) -> DataFrame:
+    """All run-log rows, exact repeats once, NaN stored as null.
+
+    With ``stored_log``, all columns, nested ones too, are written there, partitioned by budget and dataset.
+    """
+    runs = _runs(spark, folder)
+    if stored_log is not None:
+        O.write_run_log(runs, stored_log)
+        runs, _ = O.latest_run_log(spark, stored_log, runs.schema)
+    return runs.select(*INGESTED_COLUMNS)
