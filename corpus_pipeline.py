@@ -24,10 +24,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    found = near_duplicates(docs)
-    copies = stored(found.where("doc_id != component_id").select("doc_id"))
-    return docs.join(small_or_shuffled(copies, 32), "doc_id", "left_anti")
+    """Keep one row of every group of near copies, that with the smallest id.
+
+    Rows are told apart by a key of their own, as ids may repeat or be null.
+    """
+    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()))
+    found = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    copies = stored(found.where("doc_id != component_id").select(F.col("doc_id").alias("row_key"), "component_id"))
+    firsts = copies.select(F.col("component_id").alias("row_key"), "component_id").distinct()
+    groups = small_or_shuffled(stored(copies.unionByName(firsts)), 32)
+    members = stored(keyed.select("row_key", "doc_id").join(groups, "row_key"))
+    kept = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("row_key"))
+    dropped = stored(members.select("row_key").join(kept.select("row_key"), "row_key", "left_anti"))
+    return keyed.join(small_or_shuffled(dropped, 32), "row_key", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
