@@ -29,7 +29,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 # Elements within a line of text; all others start a new block.
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time u var wbr".split())
 # Elements and words in class, id and role names that stand around an article.
-AROUND = frozenset("head title nav header footer aside form button select dialog iframe menu".split())
+AROUND = frozenset("head title nav header footer aside button select dialog iframe menu".split())
 AROUND_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer header menu nav navbar navigation newsletter notice "
     "popup promo related search share sidebar social sponsor sponsored subscribe widget".split()
@@ -52,11 +52,68 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
         yield "text", "", html[at:]
 
 
-def _around(name: str, label: str, in_article: bool) -> bool:
-    """Does the element stand around the main text?  An article's own header belongs to it."""
-    if name == "header" and in_article:
-        return False
-    return name in AROUND or not AROUND_NAMES.isdisjoint(re.split(r"[\s_-]+", label)[1:])
+class Outline:
+    """Elements of a page, each after the one around it, and its texts with the element that holds them."""
+
+    def __init__(self, html: str):
+        self.names, self.labels, self.parents = [""], [""], [0]
+        self.texts: list[tuple[int, str]] = []
+        open_now = [0]
+        for kind, name, value in _tokens(html):
+            if kind == "text":
+                self.texts.append((open_now[-1], unescape(value)))
+                continue
+            if name not in INLINE:
+                self.texts.append((open_now[-1], " "))
+                block = next((i for i in range(len(open_now) - 1, 0, -1) if self.names[open_now[i]] not in INLINE), 0)
+                if kind == "open" and self.names[open_now[block]] == "p":  # a paragraph ends where the next block starts
+                    del open_now[block:]
+            if kind == "open":
+                if name not in VOID:
+                    self.names.append(name)
+                    self.labels.append(value)
+                    self.parents.append(open_now[-1])
+                    open_now.append(len(self.names) - 1)
+            else:
+                # Elements whose end tag is missing end with the one around them.
+                ends = next((i for i in range(len(open_now) - 1, 0, -1) if self.names[open_now[i]] == name), None)
+                if ends:
+                    del open_now[ends:]
+
+    def sizes(self) -> list[int]:
+        """Characters of text in every element, head and titles left out."""
+        sizes = [0] * len(self.names)
+        for element, text in self.texts:
+            sizes[element] += len(text.strip())
+        for element in range(len(sizes) - 1, 0, -1):
+            if self.names[element] in ("head", "title"):
+                sizes[element] = 0
+            sizes[self.parents[element]] += sizes[element]
+        return sizes
+
+    def shown(self, by_name: bool = True) -> list[bool]:
+        """Is the element part of the main text?  ``by_name`` also hides elements by their class, id and role names.
+
+        What holds the longest article is never hidden.  On pages without an article, neither is a form or a named
+        element that holds most of the text.
+        """
+        sizes = self.sizes()
+        wanted = next((a for a in ARTICLES if a in self.names), None)
+        holders = {0}
+        if wanted:
+            element = max((i for i, name in enumerate(self.names) if name == wanted), key=lambda i: sizes[i])
+            while element:
+                holders.add(element)
+                element = self.parents[element]
+        inside, hidden = [not wanted], [False]
+        for i in range(1, len(self.names)):
+            name, parent = self.names[i], self.parents[i]
+            around = name in AROUND and not (name == "header" and wanted and inside[parent])
+            named = name == "form" or by_name and not AROUND_NAMES.isdisjoint(self.labels[i].split()[1:])
+            most = not wanted and 2 * sizes[i] > sizes[0]
+            inside.append(inside[parent] or name == wanted)
+            hidden.append(hidden[parent] or i not in holders and (around or named and not most))
+        return [i and not h for i, h in zip(inside, hidden, strict=True)]
 
 
 def _tag_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,36 +143,11 @@ def host_templates(pages: DataFrame) -> DataFrame:
     return valid.groupBy("host").agg(F.max_by("tags", F.struct("pages", F.size("tags"), "vector")).alias("template"))
 
 
-def main_text(html: str, template: frozenset[str]) -> str:
-    """Text of the article's slots; of all slots within the body if the page has no article."""
-    tokens = list(_tokens(html))
-    names = {name for kind, name, label in tokens if kind == "open" and (not template or label in template)}
-    wanted = next((a for a in ARTICLES if a in names), None) or next((a for a in ARTICLES if any(t[:2] == ("open", a) for t in tokens)), None)
-    parts: list[str] = []
-    open_tags: list[tuple[str, bool]] = []  # name, does it stand around the text
-    articles = hidden = 0
-    for kind, name, value in tokens:
-        if kind == "text":
-            if not hidden and (articles or not wanted):
-                parts.append(unescape(value))
-            continue
-        if name not in INLINE:
-            parts.append(" ")
-        if kind == "open":
-            if name not in VOID:
-                around = _around(name, value, articles > 0)
-                open_tags.append((name, around))
-                hidden += around
-                articles += name == wanted
-        elif any(name == other for other, _ in open_tags):
-            # Elements whose end tag is missing end with the one around them.
-            while open_tags:
-                other, around = open_tags.pop()
-                hidden -= around
-                articles -= other == wanted
-                if other == name:
-                    break
-    return " ".join("".join(parts).split())
+def main_text(html: str, template: frozenset[str] = frozenset()) -> str:
+    """Text of the article; of the whole body if the page has no article."""
+    page = Outline(html)
+    shown = page.shown()
+    return " ".join("".join(text for element, text in page.texts if shown[element]).split())
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

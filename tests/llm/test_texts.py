@@ -86,3 +86,17 @@ def test_page_text(spark):
     found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert len(found) == len(rows)
     assert {r.page_id: r.text for r in found} == {i: f"Head&line One bold line{i} Two <x> 1 < 2" for i in range(4)} | {8: "", 9: "", 10: "just text &am"}
+
+
+def test_names_never_hide_the_article():
+    # Made-up pages whose outer elements have names that also stand for what surrounds an article.
+    story, menu = "<h1>Head</h1><p>A long enough story</p>", '<div class="sidebar">Menu</div>'
+    pages = [
+        f'<body class="has-sidebar">{menu}<article>{story}</article></body>',
+        f'<div class="content-sidebar-wrap">{menu}{story}</div>',
+        f'<div class="sidebar widget"><article class="post category-social">{story}</article></div>',
+        f'<body>{menu}<article class="social">{story}</article></body>',
+        f"<form>{menu}{story}</form>",
+        f'<form><main role="search">{story}</main></form>',
+    ]
+    assert [page_text.main_text(page) for page in pages] == ["Head A long enough story"] * len(pages)
