@@ -1,15 +1,18 @@
 """Main text of web pages, by deducing the template that the pages of a host share.
 
-Tags that occur equally often in each of a host's pages form an equivalence class.  Classes of tags that
-occur exactly once in every page are the host's template.  A page's template tags, nested as they
-open and close, divide it into slots, and the text of the slots that belong to the article is its main text.
+Tags that occur equally often in each of a host's pages form an equivalence class.  Classes of several tags
+in enough pages are the host's template.  Template tags, nested as they open and close, divide pages into slots.
+Slots whose text is the same on all pages, or mostly links, belong to the template; the others hold the main text.
+Hosts with too few pages for a template go by common class, id and role names instead.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -35,6 +38,8 @@ AROUND_NAMES = frozenset(
     "popup promo related search share sidebar social sponsor sponsored subscribe widget".split()
 )
 ARTICLES = ("article", "main")
+# Pages that must share a tag or slot before it is judged.
+LEAST_PAGES = 3
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
@@ -52,11 +57,20 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
         yield "text", "", html[at:]
 
 
+@lru_cache(1 << 16)
+def _slot(around: int, tag: str) -> int:
+    return int.from_bytes(blake2b(f"{around} {tag}".encode(errors="replace"), digest_size=8).digest(), "little", signed=True)
+
+
 class Outline:
-    """Elements of a page, each after the one around it, and its texts with the element that holds them."""
+    """Elements of a page, each after the one around it, and its texts with the element that holds them.
+
+    Elements with the same slot are nested alike; class, id and role names count for tags of the ``template`` only.
+    """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, template: frozenset[str] = frozenset()):
         self.names, self.labels, self.parents = [""], [""], [0]
+        self.slots = [0]
         self.texts: list[tuple[int, str]] = []
         open_now = [0]
         for kind, name, value in _tokens(html):
@@ -73,6 +87,8 @@ class Outline:
                     self.names.append(name)
                     self.labels.append(value)
                     self.parents.append(open_now[-1])
+                    slot = self.slots[open_now[-1]]
+                    self.slots.append(slot if name in INLINE and value not in template else _slot(slot, value if value in template else name))
                     open_now.append(len(self.names) - 1)
             else:
                 # Elements whose end tag is missing end with the one around them.
@@ -129,25 +145,62 @@ def _tag_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(hosts, pa.string()), pa.array(pages, pa.int64()), pa.array(tags, pa.string()), pa.array(counts, pa.int64())], ["host", "page_key", "tag", "n"])
 
 
-def host_templates(pages: DataFrame) -> DataFrame:
-    """For each ``host``, the tags of its template.
+def host_tags(pages: DataFrame) -> DataFrame:
+    """For each ``host``, the ``tags`` of its template.
 
     The pages of a tag's occurrence vector are folded into one hash, so the vectors of a host of any size are
-    compared without being gathered.  A template needs at least two tags, one to open and one to close a slot.
+    compared without being gathered.
     """
     counts = pages.mapInArrow(_tag_counts, "host string, page_key long, tag string, n long")
-    vectors = counts.groupBy("host", "tag").agg(F.bit_xor(F.xxhash64("page_key", "n")).alias("vector"), F.count("*").alias("pages"), F.max("n").alias("most"))
-    classes = vectors.groupBy("host", "vector", "pages").agg(F.max("most").alias("most"), F.collect_list("tag").alias("tags"))
-    # Of the classes of tags that occur once in a page, the one in most pages holds the others.
-    valid = classes.where((F.col("most") == 1) & (F.size("tags") > 1))
-    return valid.groupBy("host").agg(F.max_by("tags", F.struct("pages", F.size("tags"), "vector")).alias("template"))
+    vectors = counts.groupBy("host", "tag").agg(F.bit_xor(F.xxhash64("page_key", "n")).alias("vector"), F.count("*").alias("pages"))
+    classes = vectors.where(F.col("pages") >= LEAST_PAGES).groupBy("host", "vector", "pages").agg(F.collect_list("tag").alias("tags"))
+    return classes.where(F.size("tags") > 1).groupBy("host").agg(F.flatten(F.collect_list("tags")).alias("tags"))
 
 
-def main_text(html: str, template: frozenset[str] = frozenset()) -> str:
-    """Text of the article; of the whole body if the page has no article."""
-    page = Outline(html)
-    shown = page.shown()
-    return " ".join("".join(text for element, text in page.texts if shown[element]).split())
+def _slot_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash and length of each page's text in every slot, and how much of it is in links."""
+    for batch in batches:
+        rows = []
+        for host, html, tags in zip(*(batch.column(c).to_pylist() for c in ("host", "html", "tags")), strict=True):
+            page = Outline(html or "", frozenset(tags))
+            linked, heading, texts = [False], [False], defaultdict(list)
+            for name, parent in zip(page.names[1:], page.parents[1:], strict=True):
+                heading.append(heading[parent] or name == "h1")  # often a link to the page itself
+                linked.append((linked[parent] or name == "a") and not heading[-1])
+            for element, text in page.texts:
+                if text := " ".join(text.split()):
+                    texts[page.slots[element]].append((text, linked[element]))
+            whole = _slot(0, html or "")
+            for slot, found in texts.items():
+                rows.append((host, slot, whole, _slot(0, " ".join(t for t, _ in found)), sum(len(t) for t, _ in found), sum(len(t) for t, link in found if link)))
+        columns = list(zip(*rows, strict=True)) or [()] * 6
+        yield pa.record_batch([pa.array(c, pa.int64() if i else pa.string()) for i, c in enumerate(columns)], ["host", "slot", "page", "text", "n_chars", "n_linked"])
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """For each ``host`` with enough pages, the ``tags`` of its template and the slots that the template ``fills``."""
+    tags = checkpointed(host_tags(pages))
+    known = pages.select("host", "html").join(small_or_shuffled(tags, 2048), "host")
+    texts = known.mapInArrow(_slot_texts, "host string, slot long, page long, text long, n_chars long, n_linked long")
+    ends = [f(c).alias(f"{n}_{c}") for c in ("page", "text") for n, f in (("least", F.min), ("most", F.max))]
+    slots = texts.groupBy("host", "slot").agg(F.count("*").alias("pages"), *ends, F.sum("n_chars").alias("n_chars"), F.sum("n_linked").alias("n_linked"))
+    # Copies of one page say nothing about what differs between pages.
+    judged = (F.col("pages") >= LEAST_PAGES) & (F.col("least_page") != F.col("most_page"))
+    filled = judged & ((F.col("least_text") == F.col("most_text")) | (3 * F.col("n_linked") > 2 * F.col("n_chars")))
+    fills = slots.groupBy("host").agg(F.collect_list(F.when(filled, F.col("slot"))).alias("fills"), F.max(judged).alias("judged"))
+    return tags.join(fills.where("judged").drop("judged"), "host")
+
+
+def main_text(html: str, tags: frozenset[str] = frozenset(), fills: frozenset[int] | None = None) -> str:
+    """Text of the article, or of the whole body if the page has none, without the slots that the template ``fills``.
+
+    Without a template, names tell what stands around the text.
+    """
+    page = Outline(html, tags)
+    shown = page.shown(by_name=fills is None)
+    if fills:
+        shown = [s and slot not in fills for s, slot in zip(shown, page.slots, strict=True)]
+    return " ".join("".join(text if shown[element] else " " for element, text in page.texts).split())
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -161,15 +214,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
     templates = checkpointed(host_templates(pages.select("host", F.xxhash64("page_id", "url").alias("page_key"), "html")))
 
     @F.arrow_udf("string")
-    def text(html: pa.Array, template: pa.Array) -> pa.Array:
-        known: dict[tuple[str, ...], frozenset[str]] = {}
-        out = []
-        for page, tags in zip(html.to_pylist(), template.to_pylist(), strict=True):
-            tags = tuple(tags or ())
-            out.append(main_text(page or "", known.setdefault(tags, frozenset(tags))))
-        return pa.array(out, pa.string())
-
-    return pages.join(small_or_shuffled(templates, 2048), "host", "left").select("page_id", "url", text("html", "template").alias("text"))
+    def text(html: pa.Array, tags: pa.Array, fills: pa.Array) -> pa.Array:
+        pages = zip(html.to_pylist(), tags.to_pylist(), fills.to_pylist(), strict=True)
+        return pa.array([main_text(h or "", frozenset(t or ()), None if f is None else frozenset(f)) for h, t, f in pages], pa.string())
+
+    return pages.join(small_or_shuffled(templates, 4096), "host", "left").select("page_id", "url", text("html", "tags", "fills").alias("text"))
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:

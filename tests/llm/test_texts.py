@@ -100,3 +100,15 @@ def test_names_never_hide_the_article():
         f'<form><main role="search">{story}</main></form>',
     ]
     assert [page_text.main_text(page) for page in pages] == ["Head A long enough story"] * len(pages)
+
+
+def test_slots_that_a_host_repeats_are_left_out(spark):
+    # Made-up pages without an article tag, whose notice and menu have names that say nothing.
+    page = """<html><body class="page-{0}"><div class="x1"><p>We use your data</p></div><div class="x2"><a href="/{0}">See story {0}</a> <a href="/">more</a></div>
+    <div class="x3"><h1><a href="/{0}">Head {0}</a></h1>{1}</div></body></html>"""
+    rows = [(i, f"https://c.example/{i}", page.format(i, f"<p>Story {i} goes on</p>" * (i + 1))) for i in range(5)]
+    rows += [(9, "https://d.example/", page.format(9, "<p>Alone</p>"))] * 4
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    texts = {r.page_id: r.text for r in found}
+    assert [texts[i] for i in range(5)] == [" ".join([f"Head {i}"] + [f"Story {i} goes on"] * (i + 1)) for i in range(5)]
+    assert len(found) == 9 and texts[9].endswith("Head 9 Alone")
