@@ -77,6 +77,25 @@ def test_license_notices(spark):
     assert all(r.containment >= 0.8 for r in found)
 
 
+def test_license_versions_and_full_texts(spark):
+    texts = {
+        "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+        "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+        "LGPL-2.1": "See the GNU Lesser General Public License, version 2.1, for details.",
+        "MIT": "Licensed under the MIT License",
+        "CC-BY-SA-4.0": "Creative Commons Attribution-ShareAlike 4.0 International License",
+        "CC0-1.0": "Marked as CC0 1.0 Universal",
+        "MPL-2.0": "subject to the terms of the Mozilla Public License, v. 2.0.",
+        "ISC": "SPDX-License-Identifier: ISC",
+    }
+    full = ["BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-2.0", "MIT", "ISC"]
+    bodies = [next(t for t in license_scan.NOTICES[n][::-1]) for n in full]
+    rows = [*enumerate([*texts.values(), *(f"Some words. {b} More words." for b in bodies), "GNU General Public License, version 7"])]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    longest = {r.doc_id: r.license for r in sorted(found, key=lambda r: r.n_words)}
+    assert longest == dict(enumerate([*texts, *full]))
+
+
 def test_page_text(spark):
     page = """<!DOCTYPE html><html><head><title>Title</title><script>var a = "<p>no</p>";</script></head><body class="home"><nav><a href="/">Menu</a></nav>
     <div class="ad top">Buy</div><article><h1>Head&amp;line</h1><p>One <b>bo</b>ld<br>line{0}<p>Two &lt;x&gt; 1 < 2</p><aside>Aside</aside>
