@@ -65,10 +65,8 @@ def _fit_apply(name: str, p: dict, train: DataFrame, test: DataFrame, keys: list
     if name == "ZeroCount":
         return X.zero_count(train), X.zero_count(test)
     if name == "PolynomialFeatures":
-        if int(p.get("degree", 2)) != 2:
-            raise SpecError("only degree-2 polynomial features are built")
-        io = bool(p.get("interaction_only", False))
-        return X.polynomial(train, interaction_only=io), X.polynomial(test, interaction_only=io)
+        io, degree = bool(p.get("interaction_only", False)), int(p.get("degree", 2))
+        return X.polynomial(train, interaction_only=io, degree=degree), X.polynomial(test, interaction_only=io, degree=degree)
     if name in ("MaxAbsScaler", "MinMaxScaler", "StandardScaler"):
         fn = {"MaxAbsScaler": X.max_abs_scale, "MinMaxScaler": X.min_max_scale, "StandardScaler": X.standard_scale}[name]
         stats = X.fit_moments(train, keys).persist()
@@ -97,7 +95,7 @@ def _fit_apply(name: str, p: dict, train: DataFrame, test: DataFrame, keys: list
         model = D.fit_pca(train, keys).persist()
         return D.pca(train, keys, model=model), D.pca(test, keys, model=model)
     if name == "FastICA":
-        model = D.fit_ica(train, keys, tol=max(float(p.get("tol", 1e-4)), 1e-4)).persist()
+        model = D.fit_ica(train, keys, tol=float(p.get("tol", 1e-4))).persist()
         return D.ica(train, keys, model=model), D.ica(test, keys, model=model)
     if name == "FeatureAgglomeration":
         model = D.fit_agglomerate(train, keys, linkage=p.get("linkage", "ward"), affinity=p.get("affinity", "euclidean")).persist()

@@ -92,19 +92,29 @@ def zero_count(df: DataFrame, col: str = FEATURES, out_col: str = FEATURES) -> D
     return _finish(df, df, new, out_col)
 
 
-def polynomial(df: DataFrame, col: str = FEATURES, out_col: str = FEATURES, interaction_only: bool = False) -> DataFrame:
-    """Degree-2 expansion without bias: the values, then x_i * x_j for i <= j (i outer, ascending)."""
+def polynomial(df: DataFrame, col: str = FEATURES, out_col: str = FEATURES, interaction_only: bool = False, degree: int = 2) -> DataFrame:
+    """Expansion up to ``degree`` without bias: the values, then all products of two (x_i * x_j for i <= j, i outer, ascending), of three and so on.
+
+    With ``interaction_only``, no value is multiplied by itself.
+    """
     x = F.col(col)
     d = F.size(x)
-    start = (lambda i: i + 1) if interaction_only else (lambda i: i)
-    pairs = F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), d - 1),
-            lambda i: F.transform(F.sequence(start(i), d - 1), lambda j: F.get(x, i) * F.get(x, j)),
-        )
-    )
-    new = F.when(d == 0, x).otherwise(F.concat(x, F.coalesce(pairs, F.array().cast("array<double>"))))
-    return _finish(df, df, new, out_col)
+    step = int(interaction_only)
+
+    def longer(terms: Column) -> Column:
+        """Every term times the values from its last factor on."""
+        def products(t: Column) -> Column:
+            places = F.when(t["last"] + step < d, F.sequence(t["last"] + step, d - 1)).otherwise(F.array().cast("array<int>"))
+            return F.transform(places, lambda j: F.struct(j.alias("last"), (t["value"] * F.get(x, j)).alias("value")))
+
+        return F.flatten(F.transform(terms, products))
+
+    terms = F.transform(x, lambda v, i: F.struct(i.alias("last"), v.alias("value")))
+    parts = [x]
+    for _ in range(degree - 1):
+        terms = longer(terms)
+        parts.append(terms["value"])
+    return _finish(df, df, F.concat(*parts), out_col)
 
 
 # Transformers fitted per group.

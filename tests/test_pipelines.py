@@ -132,3 +132,31 @@ def test_refit_cells_matches_a_direct_fit(spark):
         want = f1_macro(pred, ["dataset"]).collect()[0]["f1_macro"]
         assert out[(name, f)]["score_refitted"] == pytest.approx(want, rel=1e-12)
         assert out[(name, f)]["error"] is None
+
+
+@pytest.mark.parametrize("interaction_only", [False, True])
+@pytest.mark.parametrize("degree", [2, 3, 4])
+def test_polynomial_features_of_every_degree(spark, degree, interaction_only):
+    from itertools import combinations, combinations_with_replacement
+
+    choose = combinations if interaction_only else combinations_with_replacement
+    values = {0: [2.0, 3.0, 5.0, 7.0], 1: [1.5], 2: []}
+    df = spark.createDataFrame([("a", i, v, 0) for i, v in values.items()], SCHEMA)
+    train, test = PL._fit_apply("PolynomialFeatures", {"degree": degree, "interaction_only": interaction_only}, df, df, ["dataset"])
+    want = {i: [float(np.prod(c)) for n in range(1, degree + 1) for c in choose(v, n)] for i, v in values.items()}
+    for side in (train, test):
+        assert {r["row_id"]: r["features"] for r in side.collect()} == want
+
+
+def test_ica_gets_the_listed_tolerance(monkeypatch):
+    seen = []
+
+    def fit_ica(train, keys, tol):
+        seen.append(tol)
+        raise PL.SpecError("seen")
+
+    monkeypatch.setattr(PL.D, "fit_ica", fit_ica)
+    for tol in (0.0, 0.5):
+        with pytest.raises(PL.SpecError, match="seen"):
+            PL._fit_apply("FastICA", {"tol": tol}, None, None, ["dataset"])
+    assert seen == [0.0, 0.5]
