@@ -166,12 +166,12 @@ def spec_text(spec: list[tuple[str, dict]]) -> str:
 
 # Random search.
 
-# Transformers drawn by default: those fitted in one aggregation per step.  FastICA
-# (one job per fixed-point step) and the forest selectors (one MLlib fit per group
-# and round) can be drawn too but are left out of the default draw for cost.
-FAST_TRANSFORMERS = (
+# Everything that can be fitted is drawn by default.
+CLASSIFIERS = (*NB_CLASSIFIERS, *MLLIB_CLASSIFIERS)
+TRANSFORMERS = (
     "Binarizer", "Normalizer", "ZeroCount", "PolynomialFeatures", "MaxAbsScaler", "MinMaxScaler", "StandardScaler", "RobustScaler",
-    "VarianceThreshold", "SelectPercentile", "SelectFwe", "RBFSampler", "PCA", "FeatureAgglomeration", "Nystroem", "OneHotEncoder",
+    "VarianceThreshold", "SelectPercentile", "SelectFwe", "SelectFromModel", "RFE", "RBFSampler", "PCA", "FastICA", "FeatureAgglomeration",
+    "Nystroem", "OneHotEncoder",
 )
 
 
@@ -194,7 +194,7 @@ def space_options(space: DataFrame) -> dict[str, dict[str, list]]:
 
 
 def draw_specs(options: dict[str, dict[str, list]], n: int, max_depth: int = 3, seed: int = 42,
-               classifiers: tuple = NB_CLASSIFIERS, transformers: tuple = FAST_TRANSFORMERS) -> list[list[tuple[str, dict]]]:
+               classifiers: tuple = CLASSIFIERS, transformers: tuple = TRANSFORMERS) -> list[list[tuple[str, dict]]]:
     """``n`` distinct random specs: up to ``max_depth - 1`` transformers, then a classifier, each setting drawn from its listed values."""
     import random
 
@@ -254,7 +254,7 @@ def cross_validate(spec: list[tuple[str, dict]], fit: DataFrame, held: DataFrame
 
 
 def random_search(train: DataFrame, space: DataFrame, keys: list[str], n_candidates: int = 8, max_depth: int = 3, k: int = 5, seed: int = 42,
-                  classifiers: tuple = NB_CLASSIFIERS, transformers: tuple = FAST_TRANSFORMERS, parallelism: int = 4) -> DataFrame:
+                  classifiers: tuple = CLASSIFIERS, transformers: tuple = TRANSFORMERS, parallelism: int = 4) -> DataFrame:
     """Every drawn candidate's inner cross-validated score per group: (keys, cand, pipeline, internal_cv_score).
 
     Candidates are evaluated concurrently (each a batched job over all

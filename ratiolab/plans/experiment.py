@@ -218,19 +218,20 @@ def fit_and_score(spark: SparkSession, folder: str, spec: list | None = None, ra
     )
 
 
-def random_search(spark: SparkSession, folder: str, n_candidates: int = 8, max_depth: int = 3, ratio: float = 0.5, k: int = 5, seed: int = 42) -> DataFrame:
-    """Random pipelines drawn from the search space, scored by inner 5-fold cross-validation on each dataset's training sample; the best per dataset.
+def random_search(spark: SparkSession, folder: str, n_candidates: int = 8, max_depth: int = 3, ratio: float = 1.0, k: int = 5, seed: int = 42) -> DataFrame:
+    """Random pipelines drawn from the search space, scored by inner 5-fold cross-validation on each dataset's training rows; the best per dataset.
 
-    The sample is the same class-proportional sample of the training folds
-    (fold 0 held out) as ``fit_and_score``.  Each candidate is one batched
+    Training rows are those outside fold 0; a ``ratio`` below 1 takes the same
+    class-proportional sample of them as ``fit_and_score``.  Each candidate is one batched
     job over all datasets and inner folds; failed candidates score -inf.
     """
     from ratiolab.operators import pipelines as PL
 
     rows = S.stratified_folds(imputed_rows(spark, folder), k=k, seed=seed)
-    train_all = rows.filter(F.col("fold") != 0).drop("fold")
-    picked = S.sample_stratified(train_all, ratio, seed).select("row_id", "dataset")
-    train = train_all.join(picked, ["row_id", "dataset"], "left_semi").select("row_id", "dataset", "features", "label")
+    train = rows.filter(F.col("fold") != 0).select("row_id", "dataset", "features", "label")
+    if ratio < 1:
+        picked = S.sample_stratified(train, ratio, seed).select("row_id", "dataset")
+        train = train.join(picked, ["row_id", "dataset"], "left_semi")
     scored = PL.random_search(train, T.read_table(spark, folder, "search_space"), ["dataset"], n_candidates, max_depth, k, seed)
     return PL.best_candidates(scored, ["dataset"]).select("dataset", "cand", "pipeline", "internal_cv_score", "pipelines_explored")
 

@@ -160,3 +160,22 @@ def test_ica_gets_the_listed_tolerance(monkeypatch):
         with pytest.raises(PL.SpecError, match="seen"):
             PL._fit_apply("FastICA", {"tol": tol}, None, None, ["dataset"])
     assert seen == [0.0, 0.5]
+
+
+def test_random_search_reads_all_rows_and_draws_every_classifier(spark, monkeypatch):
+    rows = spark.createDataFrame(_rows(), SCHEMA)
+    seen = []
+
+    def search(train, *args):
+        seen.append(train.count())
+        return train.selectExpr("dataset", "0 cand", "'' pipeline", "1D internal_cv_score").distinct()
+
+    monkeypatch.setattr(EX, "imputed_rows", lambda spark, folder: rows)
+    monkeypatch.setattr(EX.T, "read_table", lambda spark, folder, name: None)
+    with monkeypatch.context() as m:
+        m.setattr(PL, "random_search", search)
+        EX.random_search(spark, "").collect()
+    held_out = EX.S.stratified_folds(rows, k=5, seed=42).filter("fold = 0").count()
+    assert seen == [rows.count() - held_out]
+    options = {name: {} for name in (*PL.NB_CLASSIFIERS, *PL.MLLIB_CLASSIFIERS, *PL.UNSUPPORTED)}
+    assert {spec[-1][0] for spec in PL.draw_specs(options, 50)} == {*PL.NB_CLASSIFIERS, *PL.MLLIB_CLASSIFIERS}
