@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count we hint as a broadcast side; beyond it the join is left to the planner.
-BROADCAST_ROWS = 1_000_000
+# Most bytes we hint as a broadcast side; beyond it the join is left to the planner.
+BROADCAST_BYTES = 256 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Hint ``df`` as a broadcast side only after counting it; larger inputs go through a normal join.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Hint ``df`` as a broadcast side only after measuring it; larger inputs go through a normal join.
 
-    The counted frame is cached so the join reuses it instead of recomputing
-    its lineage.
+    Rows are measured as JSON text, which is longer than their binary form for all but the smallest numbers.
+    The measured frame is cached so the join reuses it instead of recomputing its lineage.
     """
     df = df.persist()
-    return F.broadcast(df) if df.count() <= max_rows else df
+    size = df.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] if df.columns else 0
+    return F.broadcast(df) if (size or 0) <= max_bytes else df

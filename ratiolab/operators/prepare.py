@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratiolab.operators.guards import broadcast_if_small
 from ratiolab.operators.ranking import exact_quantiles
 
 INF = float("inf")
@@ -108,23 +109,26 @@ def dataset_report(runs: DataFrame, profile: DataFrame, catalog: DataFrame) -> D
     return d.select("dataset", "name", "n_instances", "n_features", "n_classes", F.row_number().over(w).cast("int").alias("size_rank"))
 
 
-def explode_positions(clean: DataFrame) -> DataFrame:
-    """One row per (row, position) with the value (null when missing)."""
-    return clean.select("row_id", "dataset", F.posexplode("features").alias("pos", "v"))
+def medians_of_gaps(clean: DataFrame) -> DataFrame:
+    """Per dataset with gaps: ``medians`` of the positions that have some, and ``empty`` positions without any value.
 
-
-def impute_median(clean: DataFrame) -> DataFrame:
-    """Fill gaps with the position's exact median within the dataset; drop positions missing everywhere.
-
-    Medians come from ``exact_quantiles`` on the long (row, position) form;
-    the per-position medians are gathered into one array per dataset and
-    applied with array functions, so rows are never regrouped.
+    Only the values of positions with gaps are read.
     """
-    med = exact_quantiles(explode_positions(clean), ["dataset", "pos"], "v", [0.5]).select("dataset", "pos", F.col("q0").alias("median"))
-    per_ds = med.groupBy("dataset").agg(F.array_sort(F.collect_list(F.struct("pos", "median"))).alias("meds"))
-    joined = clean.join(per_ds, "dataset", "left").withColumn("meds", F.coalesce("meds", F.array().cast("array<struct<pos:int,median:double>>")))
-    filled = F.transform(
-        F.col("meds"), lambda m: F.coalesce(F.element_at(F.col("features"), m["pos"] + 1), m["median"])
+    missing = F.filter(F.transform("features", lambda x, i: F.when(x.isNull(), i)), lambda i: i.isNotNull())
+    counts = clean.groupBy("dataset").agg(F.count(F.lit(1)).alias("n"))
+    gaps = clean.select("dataset", F.explode(missing).alias("pos")).groupBy("dataset", "pos").agg(F.count(F.lit(1)).alias("missing"))
+    gaps = gaps.join(counts, "dataset").groupBy("dataset").agg(
+        F.collect_list(F.when(F.col("missing") < F.col("n"), F.col("pos"))).alias("some"), F.collect_list(F.when(F.col("missing") == F.col("n"), F.col("pos"))).alias("empty")
     )
-    out = joined.select("row_id", "dataset", filled.alias("features"), *[c for c in clean.columns if c not in ("row_id", "dataset", "features")])
-    return out
+    gaps = broadcast_if_small(gaps)
+    values = clean.join(gaps, "dataset").select("dataset", F.explode("some").alias("pos"), "features").select("dataset", "pos", F.get("features", F.col("pos")).alias("v"))
+    medians = exact_quantiles(values, ["dataset", "pos"], "v", [0.5]).groupBy("dataset").agg(F.map_from_entries(F.collect_list(F.struct("pos", "q0"))).alias("medians"))
+    return gaps.join(medians, "dataset", "left").select("dataset", F.coalesce("medians", F.create_map().cast("map<int,double>")).alias("medians"), "empty")
+
+
+def impute_median(clean: DataFrame) -> DataFrame:
+    """Fill gaps with the position's exact median within the dataset; drop positions missing everywhere."""
+    joined = clean.join(broadcast_if_small(medians_of_gaps(clean)), "dataset", "left")
+    filled = F.transform("features", lambda x, i: F.coalesce(x, F.col("medians")[i]))
+    kept = F.when(F.size("empty") > 0, F.filter(filled, lambda x, i: ~F.array_contains("empty", i))).when(F.col("medians").isNotNull(), filled)
+    return joined.select("row_id", "dataset", F.coalesce(kept, "features").alias("features"), *[c for c in clean.columns if c not in ("row_id", "dataset", "features")])

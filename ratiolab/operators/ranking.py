@@ -7,9 +7,8 @@ and rank only within a bucket:
 
 * ``seeded_rank`` orders rows by a seeded hash; buckets are hash residues,
   so they are even whatever the data.
-* ``exact_quantiles`` orders values; buckets are value ranges cut at
-  approximate quantiles, so only the few buckets that hold a target rank
-  are ever sorted.
+* ``exact_quantiles`` orders values; a sketch narrows down where the target
+  ranks lie, and only values close to them are ever sorted.
 """
 
 from __future__ import annotations
@@ -17,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratiolab.operators.guards import broadcast_if_small
+
 # Fixed so that the same seed and input give the same order on any cluster.
 HASH_BUCKETS = 1 << 14
 
@@ -61,44 +62,40 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     the median of an even count is the mean of the two middle values.
     Nulls are skipped; groups with no value give no row.  Returns ``keys``
     plus one column ``q<i>`` per probability, and ``n``.
+
+    A mergeable sketch cuts every group into 2**levels ranges of about equal
+    size.  Only values in the few ranges around a target rank are counted one
+    by one; all others are counted as lying below or above.
     """
-    n_buckets = 1 << levels
+    ranges = 1 << levels
     v = df.select(*keys, F.col(value).alias("__v")).filter(F.col("__v").isNotNull())
-    distinct = v.groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__c"))
-    cuts = [i / n_buckets for i in range(1, n_buckets)]
-    stats = distinct.groupBy(*keys).agg(
-        F.sum("__c").alias("n"), F.percentile_approx("__v", cuts, accuracy).alias("__bounds")
-    )
-    dvb = distinct.join(stats.select(*keys, "__bounds"), keys).withColumn("__b", _bucket_of(F.col("__bounds"), F.col("__v"), levels)).drop("__bounds")
-    bc = dvb.groupBy(*keys, "__b").agg(F.sum("__c").alias("__bc"))
-    w_off = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    bc = bc.withColumn("__start", F.coalesce(F.sum("__bc").over(w_off), F.lit(0)))
-
+    cuts = F.percentile_approx("__v", [i / ranges for i in range(1, ranges)], accuracy)
+    stats = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), cuts.alias("__cuts"))
     targets = []
-    for i, p in enumerate(probs):
-        h = (F.col("n") - F.lit(1)) * F.lit(float(p))
-        lo = F.floor(h) + F.lit(1)
-        hi = F.ceil(h) + F.lit(1)
-        targets.append(F.struct(F.lit(i).alias("qi"), F.lit(0).alias("side"), lo.cast("long").alias("rank")))
-        targets.append(F.struct(F.lit(i).alias("qi"), F.lit(1).alias("side"), hi.cast("long").alias("rank")))
-    need = stats.select(*keys, "n", F.explode(F.array(*targets)).alias("t")).select(*keys, "n", "t.qi", "t.side", "t.rank")
-    need = need.join(bc, keys).filter((F.col("__start") < F.col("rank")) & (F.col("rank") <= F.col("__start") + F.col("__bc")))
-    need = need.select(*keys, "n", "qi", "side", "rank", "__b", "__start")
-
-    cand = dvb.join(need.select(*keys, "__b").distinct(), [*keys, "__b"], "left_semi")
-    w_cum = Window.partitionBy(*keys, "__b").orderBy("__v")
-    cand = cand.withColumn("__cum", F.sum("__c").over(w_cum))
-    hit = need.join(cand, [*keys, "__b"]).filter(
-        (F.col("__start") + F.col("__cum") - F.col("__c") < F.col("rank")) & (F.col("rank") <= F.col("__start") + F.col("__cum"))
-    )
-    picked = hit.groupBy(*keys, "n", "qi").agg(
-        F.max(F.when(F.col("side") == 0, F.col("__v"))).alias("lo"), F.max(F.when(F.col("side") == 1, F.col("__v"))).alias("hi")
+    for p in probs:
+        h = (F.col("n") - 1) * F.lit(float(p))
+        first, last = F.floor(h) + 1, F.ceil(h) + 1
+        # One range more on either side than needed covers the sketch's error.
+        below, above = F.floor((first - 1) * ranges / F.col("n")) - 1, F.ceil(last * ranges / F.col("n")) + 1
+        targets.append(F.struct(
+            first.alias("first"), last.alias("last"), (h - F.floor(h)).alias("part"),
+            F.when(below >= 1, F.get("__cuts", (below - 1).cast("int"))).alias("lower"),
+            F.when(above < ranges, F.get("__cuts", (above - 1).cast("int"))).alias("upper"),
+        ))
+    stats = broadcast_if_small(stats.select(*keys, "n", F.array(*targets).alias("__t")))
+    under = F.transform("__t", lambda t: F.coalesce(F.col("__v") < t["lower"], F.lit(False)))
+    near = F.exists("__t", lambda t: F.coalesce(F.col("__v") >= t["lower"], F.lit(True)) & F.coalesce(F.col("__v") <= t["upper"], F.lit(True)))
+    placed = v.join(stats, keys).select(*keys, F.when(near, F.col("__v")).alias("__near"), under.alias("__under"))
+    counts = placed.groupBy(*keys, F.col("__near").alias("__v"), "__under").agg(F.count(F.lit(1)).alias("__c"))
+    counts = counts.select(*keys, "__v", "__c", F.posexplode("__under").alias("__i", "__under"))
+    order = Window.partitionBy(*keys, "__i").orderBy(F.col("__under").desc(), F.col("__v").asc_nulls_last())
+    counts = counts.withColumn("__upto", F.sum("__c").over(order)).filter(~F.col("__under")).join(stats, keys)
+    target = F.get("__t", F.col("__i"))
+    found = counts.groupBy(*keys, "n", "__i", target["part"].alias("__part")).agg(
+        F.min(F.when(F.col("__upto") >= target["first"], F.col("__v"))).alias("__lo"), F.min(F.when(F.col("__upto") >= target["last"], F.col("__v"))).alias("__hi")
     )
-    frac = {i: float(p) for i, p in enumerate(probs)}
-    h = (F.col("n") - F.lit(1)) * F.element_at(F.create_map(*[x for i, p in frac.items() for x in (F.lit(i), F.lit(p))]), F.col("qi"))
-    picked = picked.withColumn("q", F.col("lo") + (h - F.floor(h)) * (F.col("hi") - F.col("lo")))
-    wide = picked.groupBy(*keys, "n").agg(*[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(f"q{i}") for i in range(len(probs))])
-    return wide
+    q = F.col("__lo") + F.col("__part") * (F.col("__hi") - F.col("__lo"))
+    return found.groupBy(*keys, "n").agg(*[F.max(F.when(F.col("__i") == i, q)).alias(f"q{i}") for i in range(len(probs))])
 
 
 def kth_smallest(df: DataFrame, keys: list[str], value: str, ks: DataFrame, levels: int = 8, accuracy: int = 10000) -> DataFrame:
