@@ -8,11 +8,11 @@ than a task should hold are grown level by level in ``large_forests`` instead.
 from __future__ import annotations
 
 import zlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -102,33 +102,62 @@ def generator(seed: int, *parts: object) -> np.random.Generator:
     return np.random.default_rng([seed, zlib.crc32(repr(parts).encode())])
 
 
+def _grow(key: tuple, rows: pa.Table, how: Method, seed: int) -> T.Trees:
+    """One block of a group's trees; the last part of ``key`` is the block's number."""
+    rows = rows.sort_by("row_id")
+    x, label, n = matrix(rows["features"]), rows["label"].to_numpy(), len(rows)
+    classes, rule = int(label.max()) + 1, how.rule
+    if how.boosted:
+        return T.boost(x, label, rows["row_id"].to_numpy(), classes, rule)
+    rng = generator(seed, *[k.as_py() for k in key])
+    n_trees = min(BLOCK_TREES, how.n_trees - key[-1].as_py() * BLOCK_TREES)
+    weight = np.ones((n_trees, n), dtype=int)
+    if "weight" in rows.column_names:
+        weight = rows["weight"].to_numpy()[None]
+    elif how.bootstrap:
+        weight = np.stack([np.bincount(rng.integers(n, size=n), minlength=n) for _ in range(n_trees)])
+    if "depth" in rows.column_names and rule.max_depth is not None:
+        rule = replace(rule, max_depth=rule.max_depth - rows["depth"][0].as_py())
+    return T.grow(x, label, weight, classes, rule, rng)
+
+
+def _blocks(train: DataFrame, keys: list[str], how: Method) -> GroupedData:
+    """The training rows of every block of trees."""
+    blocks = 1 if how.boosted else -(-how.n_trees // BLOCK_TREES)
+    given = [c for c in ("weight", "depth") if c in train.columns]
+    units = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("unit")
+    # So many partitions stay apart although they are small: growing takes far longer than moving rows.
+    parts = 8 * train.sparkSession.sparkContext.defaultParallelism
+    return train.select(*keys, "row_id", "features", "label", *given, units).repartition(parts, *keys, "unit").groupBy(*keys, "unit")
+
+
 def fit(train: DataFrame, keys: list[str], how: Method, seed: int = 42) -> DataFrame:
     """Models of every group of ``train`` (``keys``, ``row_id``, ``features``, ``label``): one row per block of trees.
 
-    The same seed and rows give the same models on any partitioning.  Rows of a group have equally many features.
+    The same seed and rows give the same models on any partitioning.  Rows of a group have equally many features.  A group
+    can be a node of a tree that has been begun: columns ``weight`` and ``depth`` then say how often the tree uses each row
+    and how deep the node lies.
     """
-    blocks = 1 if how.boosted else -(-how.n_trees // BLOCK_TREES)
-    schema = StructType([train.schema[k] for k in keys] + StructType.fromDDL(MODEL).fields)
-
-    def grow(key: tuple, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("row_id")
-        x, label, n = matrix(rows["features"]), rows["label"].to_numpy(), len(rows)
-        unit = key[-1].as_py()
-        if how.boosted:
-            grown = T.boost(x, label, rows["row_id"].to_numpy(), int(label.max()) + 1, how.rule)
-        else:
-            rng = generator(seed, *[k.as_py() for k in key])
-            n_trees = min(BLOCK_TREES, how.n_trees - unit * BLOCK_TREES)
-            weight = np.ones((n_trees, n), dtype=int)
-            if how.bootstrap:
-                weight = np.stack([np.bincount(rng.integers(n, size=n), minlength=n) for _ in range(n_trees)])
-            grown = T.grow(x, label, weight, int(label.max()) + 1, how.rule, rng)
-        return pa.table({c: rows[c].slice(0, 1) for c in keys} | pack(grown, unit))
-
-    units = train.select(*keys, "row_id", "features", "label", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("unit"))
-    # So many partitions stay apart although they are small: growing takes far longer than moving rows.
-    units = units.repartition(8 * train.sparkSession.sparkContext.defaultParallelism, *keys, "unit")
-    return units.groupBy(*keys, "unit").applyInArrow(grow, schema)
+
+    def run(key: tuple, rows: pa.Table) -> pa.Table:
+        return pa.table({c: rows[c].slice(0, 1) for c in keys} | pack(_grow(key, rows, how, seed), key[-1].as_py()))
+
+    return _blocks(train, keys, how).applyInArrow(run, StructType([train.schema[k] for k in keys] + StructType.fromDDL(MODEL).fields))
+
+
+def decreases(train: DataFrame, keys: list[str], how: Method, seed: int = 42) -> DataFrame:
+    """How much purer each position's splits make the training rows of every group, in forests like those of ``fit``.
+
+    Returns ``keys``, ``position`` and ``decrease``, summed over all trees.
+    """
+
+    def run(key: tuple, rows: pa.Table) -> pa.Table:
+        width = len(rows["features"][0])
+        found = T.decreases(_grow(key, rows, how, seed), width, how.rule.criterion)
+        return pa.table({c: pa.concat_arrays([rows[c].slice(0, 1).combine_chunks()] * width) for c in keys} | {"position": pa.array(np.arange(width), pa.int32()), "decrease": found})
+
+    schema = StructType([train.schema[k] for k in keys] + StructType.fromDDL("position int, decrease double").fields)
+    return _blocks(train, keys, how).applyInArrow(run, schema).groupBy(*keys, "position").agg(F.sum("decrease").alias("decrease"))
 
 
 def predict(models: DataFrame, test: DataFrame, keys: list[str], boosted: bool) -> DataFrame:
@@ -166,7 +195,50 @@ def predict(models: DataFrame, test: DataFrame, keys: list[str], boosted: bool)
     return grouped.applyInArrow(score, schema)
 
 
-def fit_predict(name: str, train: DataFrame, test: DataFrame, keys: list[str], params: dict | None = None, seed: int = 42) -> DataFrame:
-    """``test`` with the predictions of the named classifier, fitted on the rows of ``train`` with the same keys."""
+def split_by_size(train: DataFrame, keys: list[str], local_rows: int) -> tuple[DataFrame, list[list[int]]]:
+    """Groups of more than ``local_rows`` rows, numbered by ``group``, and their rows by class code."""
+    classes = train.groupBy(*keys, "label").agg(F.count(F.lit(1)).alias("n"))
+    sizes = classes.groupBy(*keys).agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("counts"))
+    # Fewer than one for every ``local_rows`` rows.
+    large = sizes.where(F.col("n") > local_rows).orderBy(*keys).collect()
+    schema = StructType([train.schema[k] for k in keys] + StructType.fromDDL("group int").fields)
+    groups = train.sparkSession.createDataFrame([(*[r[k] for k in keys], i) for i, r in enumerate(large)], schema)
+    return F.broadcast(groups), [[r["counts"].get(code, 0) for code in range(max(r["counts"]) + 1)] for r in large]
+
+
+def fit_predict(name: str, train: DataFrame, test: DataFrame, keys: list[str], params: dict | None = None, seed: int = 42, local_rows: int = LOCAL_ROWS) -> DataFrame:
+    """``test`` with the predictions of the named classifier, fitted on the rows of ``train`` with the same keys.
+
+    Groups with more than ``local_rows`` training rows are spread over many tasks.
+    """
+    from ratiolab.operators import large_forests
+
     how = method(name, params)
-    return predict(fit(train, keys, how, seed), test, keys, how.boosted)
+    groups, counts = split_by_size(train, keys, local_rows)
+    if not counts:
+        return predict(fit(train, keys, how, seed), test, keys, how.boosted)
+    small = predict(fit(train.join(groups, keys, "left_anti"), keys, how, seed), test.join(groups, keys, "left_anti"), keys, how.boosted)
+    own, tests = train.join(groups, keys).select("group", "row_id", "features", "label"), test.join(groups, keys)
+    if how.boosted:
+        grown = large_forests.boost(own.checkpoint(), counts, how.rule)
+        models = pa.concat_tables([pa.table({"group": pa.array([i], pa.int32())} | pack(t, 0)) for i, t in enumerate(grown)])
+        return small.unionByName(predict(train.sparkSession.createDataFrame(models), tests, ["group"], True).drop("group"))
+    scores = large_forests.forest_scores(own, tests, counts, how, seed, local_rows)
+    found = tests.join(scores, ["group", "row_id"], "left").withColumn("best", F.array_max("probability"))
+    found = found.withColumn("prediction", (F.array_position("probability", F.col("best")) - 1).cast("int"))
+    return small.unionByName(found.select(*test.columns, "prediction", "probability"))
+
+
+def importances(train: DataFrame, keys: list[str], how: Method, seed: int = 42, local_rows: int = LOCAL_ROWS) -> DataFrame:
+    """Every position's share, as ``importance``, in how much purer the splits of a group's forest make the training rows."""
+    from ratiolab.operators import large_forests
+
+    groups, counts = split_by_size(train, keys, local_rows)
+    if counts:
+        own = train.join(groups, keys).select("group", "row_id", "features", "label")
+        large = large_forests.decreases(own, counts, how, seed, local_rows).join(groups, "group").drop("group")
+        found = decreases(train.join(groups, keys, "left_anti"), keys, how, seed).unionByName(large)
+    else:
+        found = decreases(train, keys, how, seed)
+    total = F.sum("decrease").over(Window.partitionBy(*keys))
+    return found.select(*keys, "position", F.when(total > 0, F.col("decrease") / total).otherwise(0.0).alias("importance"))

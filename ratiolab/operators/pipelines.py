@@ -1,45 +1,49 @@
 """Pipeline specs of the search space, fitted and scored as Spark jobs.
 
 A spec is a list of ``(component, params)`` steps named as in the search
-space: zero or more feature transformers, then one classifier.  Every step
+space: any steps that make features, then one classifier.  A step may join
+branches, which are specs themselves, and a classifier within a spec puts
+its predictions in front of the features.  Every step
 is keyed by group (a dataset or a search cell), so one spec is fitted for
 all groups in one plan: each transformer is fitted on the training rows
 (one small model row per group) and applied to both the training and the
 test rows; the classifier is fitted on the transformed training rows and
 predicts both sides, so train and test scores come from one fit.
 
-Naive Bayes classifiers are closed-form aggregations over all groups at
-once; the other classifiers are MLlib estimators fitted per group.
-Components without a Spark counterpart here (nearest neighbours, SGD) are
-reported as a failed fit rather than replaced by something else.
+All classifiers but the neural network are fitted for all groups at once;
+the network is an MLlib estimator fitted per group.
 """
 
 from __future__ import annotations
 
+import ast
 import json
 
+import numpy as np
+from pyspark.errors import ArithmeticException, IllegalArgumentException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratiolab.operators import classifiers as C
 from ratiolab.operators import decompose as D
 from ratiolab.operators import encoders as E
+from ratiolab.operators import forests, linear, neighbours
 from ratiolab.operators import model_selection as M
 from ratiolab.operators import transforms as X
+from ratiolab.operators.guards import broadcast_if_small
 
-# Classifiers of the search space that run as MLlib estimators, by the estimator they stand for.
-MLLIB_CLASSIFIERS = {
+# Classifiers of the search space by the method that fits them.
+TREES = {
     "DecisionTreeClassifier": "decision_tree",
     "RandomForestClassifier": "random_forest",
     "ExtraTreesClassifier": "extra_trees",
     "GradientBoostingClassifier": "gradient_boosting",
     "XGBClassifier": "boosted_subsampled",
-    "LogisticRegression": "logistic_regression",
-    "LinearSVC": "linear_svc",
-    "MLPClassifier": "mlp",
 }
+LINEAR = {"LogisticRegression": "logistic_regression", "LinearSVC": "linear_svc", "SGDClassifier": "elastic_net"}
+FITTED_CLASSIFIERS = {**TREES, **LINEAR, "MLPClassifier": "mlp", "KNeighborsClassifier": "knn"}
 NB_CLASSIFIERS = ("GaussianNB", "BernoulliNB", "MultinomialNB")
-UNSUPPORTED = ("KNeighborsClassifier", "SGDClassifier")
+CLASSIFIERS = (*NB_CLASSIFIERS, *FITTED_CLASSIFIERS)
 
 
 def _setting(text: str):
@@ -54,8 +58,51 @@ class SpecError(ValueError):
     """A spec that names a component or setting the search space does not offer, or that cannot be run."""
 
 
+# What a step raises when it can't be fitted on its input; a lost executor or a full disk is none of these.
+FITTING_ERRORS = (SpecError, C.FitError, IllegalArgumentException, ArithmeticException, np.linalg.LinAlgError)
+
+
+def _branches(specs: tuple, train: DataFrame, test: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the features of all branches, one after the other."""
+    sides = []
+    for i, spec in enumerate(specs):
+        for side, df in enumerate(_apply_steps(spec, train, test, keys)):
+            if i == 0:
+                sides.append(df)
+            else:
+                more = df.select(*keys, "row_id", F.col("features").alias("__more")).dropDuplicates([*keys, "row_id"])
+                joined = sides[side].join(more, [*keys, "row_id"])
+                sides[side] = joined.select(*[F.concat("features", "__more").alias(c) if c == "features" else c for c in df.columns])
+    return tuple(sides)
+
+
+def _stack(name: str, p: dict, train: DataFrame, test: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the prediction and the class probabilities of a classifier in front of the features."""
+    codes = broadcast_if_small(train.groupBy(*keys).agg((F.max("label") + 1).alias("n_classes")))
+    out = []
+    for side in (train, test):
+        found = classify(name, p, train, side.join(codes, keys), keys)
+        first = F.concat(F.array(F.col("prediction").cast("double")), F.coalesce("probability", F.array().cast("array<double>")), "features")
+        out.append(found.select(*[first.alias(c) if c == "features" else c for c in side.columns]))
+    return tuple(out)
+
+
+def _apply_steps(steps: list[tuple[str, dict]], train: DataFrame, test: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides after all steps, each fitted on what the one before made of the training rows."""
+    for name, params in steps:
+        train, test = _fit_apply(name, params, train, test, keys)
+        # Each step reads the training rows twice (fit and apply); checkpointing
+        # to the session's checkpoint folder keeps the plan from doubling per step.
+        train, test = train.checkpoint(), test.checkpoint()
+    return train, test
+
+
 def _fit_apply(name: str, p: dict, train: DataFrame, test: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Fit transformer ``name`` on ``train`` and apply it to both sides."""
+    """Fit step ``name`` on ``train`` and apply it to both sides."""
+    if name == "CombineDFs":
+        return _branches(p["branches"], train, test, keys)
+    if name in CLASSIFIERS:
+        return _stack(name, p, train, test, keys)
     if name == "Binarizer":
         t = float(p.get("threshold", 0.0))
         return X.binarize(train, t), X.binarize(test, t)
@@ -112,7 +159,7 @@ def _fit_apply(name: str, p: dict, train: DataFrame, test: DataFrame, keys: list
 
 def check_spec(spec: list[tuple[str, dict]], space: DataFrame) -> None:
     """Raise ``SpecError`` unless every step is a search-space component and every setting one of its listed values."""
-    if not spec or spec[-1][0] not in (*NB_CLASSIFIERS, *MLLIB_CLASSIFIERS, *UNSUPPORTED):
+    if not spec or spec[-1][0] not in (*NB_CLASSIFIERS, *FITTED_CLASSIFIERS):
         raise SpecError("a spec ends with a classifier")
     names = sorted({name for name, _ in spec})
     offered = space_options(space.filter(F.col("component").isin(*names)))
@@ -122,8 +169,31 @@ def check_spec(spec: list[tuple[str, dict]], space: DataFrame) -> None:
         for k, v in params.items():
             if k in offered[name] and v not in offered[name][k]:
                 raise SpecError(f"{name}__{k}={v!r} is not in the search space")
-    if spec[-1][0] in UNSUPPORTED:
-        raise SpecError(f"{spec[-1][0]} has no Spark counterpart here")
+
+
+def classify(name: str, p: dict, train: DataFrame, test: DataFrame, keys: list[str]) -> DataFrame:
+    """``test`` with ``prediction``, ``probability`` and ``error``; settings that a classifier lacks raise ``SpecError``."""
+    n_classes = F.col("n_classes") if "n_classes" in test.columns else None
+    try:
+        if name == "GaussianNB":
+            found = C.predict_gaussian_nb(test, C.fit_gaussian_nb(train, keys), keys, n_classes)
+        elif name == "BernoulliNB":
+            found = C.predict_bernoulli_nb(test, C.fit_bernoulli_nb(train, keys, float(p.get("alpha", 1.0)), bool(p.get("fit_prior", True))), keys, n_classes=n_classes)
+        elif name == "MultinomialNB":
+            found = C.predict_multinomial_nb(test, C.fit_multinomial_nb(train, keys, float(p.get("alpha", 1.0)), bool(p.get("fit_prior", True))), keys, n_classes)
+        elif name in TREES:
+            found = forests.fit_predict(TREES[name], train, test, keys, p)
+        elif name in LINEAR:
+            found = linear.fit_predict(LINEAR[name], train, test, keys, p)
+        elif name == "KNeighborsClassifier":
+            found = neighbours.fit_predict(train, test, keys, p)
+        else:
+            found = C.fit_predict_mllib(FITTED_CLASSIFIERS[name], train, test, keys, p)
+    except forests.SettingError as exc:
+        raise SpecError(str(exc)) from None
+    if "error" in found.columns:
+        return found
+    return found.withColumn("error", F.when(F.col("prediction").isNull(), "no training rows"))
 
 
 def fit_predict(spec: list[tuple[str, dict]], train: DataFrame, test: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -132,25 +202,11 @@ def fit_predict(spec: list[tuple[str, dict]], train: DataFrame, test: DataFrame,
     Rows carry ``keys``, ``row_id``, ``features`` and ``label``; predictions
     carry ``keys``, ``row_id``, ``label``, ``prediction`` and ``error``.
     """
-    for name, params in spec[:-1]:
-        train, test = _fit_apply(name, params, train, test, keys)
-        # Each step reads the training rows twice (fit and apply); checkpointing
-        # to the session's checkpoint folder keeps the plan from doubling per step.
-        train, test = train.checkpoint(), test.checkpoint()
+    train, test = _apply_steps(spec[:-1], train, test, keys)
     name, p = spec[-1]
     both = train.withColumn("__side", F.lit("train")).unionByName(test.withColumn("__side", F.lit("test")))
     out_cols = [*keys, "row_id", "label", "prediction", "error", "__side"]
-    if name in NB_CLASSIFIERS:
-        if name == "GaussianNB":
-            pred = C.predict_gaussian_nb(both, C.fit_gaussian_nb(train, keys), keys)
-        elif name == "BernoulliNB":
-            pred = C.predict_bernoulli_nb(both, C.fit_bernoulli_nb(train, keys, float(p.get("alpha", 1.0)), bool(p.get("fit_prior", True))), keys)
-        else:
-            pred = C.predict_multinomial_nb(both, C.fit_multinomial_nb(train, keys, float(p.get("alpha", 1.0)), bool(p.get("fit_prior", True))), keys)
-        if "error" not in pred.columns:
-            pred = pred.withColumn("error", F.lit(None).cast("string"))
-    else:
-        pred = C.fit_predict_mllib(MLLIB_CLASSIFIERS[name], train, both, keys, p)
+    pred = classify(name, p, train, both, keys)
     pred = pred.select(*out_cols)
     return pred.filter(F.col("__side") == "train").drop("__side"), pred.filter(F.col("__side") == "test").drop("__side")
 
@@ -159,6 +215,9 @@ def spec_text(spec: list[tuple[str, dict]]) -> str:
     """The spec as a nested call expression, innermost step first, as the study logs pipelines."""
     expr = "input_matrix"
     for name, params in spec:
+        if name == "CombineDFs":
+            expr = f"CombineDFs({', '.join(spec_text(branch) for branch in params['branches'])})"
+            continue
         args = "".join(f", {name}__{k}={v!r}" for k, v in params.items())
         expr = f"{name}({expr}{args})"
     return expr
@@ -167,7 +226,6 @@ def spec_text(spec: list[tuple[str, dict]]) -> str:
 # Random search.
 
 # Everything that can be fitted is drawn by default.
-CLASSIFIERS = (*NB_CLASSIFIERS, *MLLIB_CLASSIFIERS)
 TRANSFORMERS = (
     "Binarizer", "Normalizer", "ZeroCount", "PolynomialFeatures", "MaxAbsScaler", "MinMaxScaler", "StandardScaler", "RobustScaler",
     "VarianceThreshold", "SelectPercentile", "SelectFwe", "SelectFromModel", "RFE", "RBFSampler", "PCA", "FastICA", "FeatureAgglomeration",
@@ -249,7 +307,7 @@ def cross_validate(spec: list[tuple[str, dict]], fit: DataFrame, held: DataFrame
         score = per.groupBy(*keys).agg(F.avg("f1_macro").alias("internal_cv_score")).join(bad, keys, "left_anti")
         failed = bad.select(*keys, F.lit(float("-inf")).alias("internal_cv_score"))
         return score.unionByName(failed).checkpoint()
-    except Exception:  # a spec that cannot be built or fitted is a failed candidate of every group
+    except FITTING_ERRORS:  # a spec that cannot be built or fitted is a failed candidate of every group
         return held.select(*keys).distinct().select(*keys, F.lit(float("-inf")).alias("internal_cv_score"))
 
 
@@ -289,35 +347,35 @@ def best_candidates(scored: DataFrame, keys: list[str]) -> DataFrame:
 # Refits of stored winners.
 
 
+def _steps(node: ast.expr) -> list[tuple[str, dict]]:
+    """The steps of an expression over ``input_matrix``; a step that joins branches holds their steps."""
+    if isinstance(node, ast.Name) and node.id == "input_matrix":
+        return []
+    if not (isinstance(node, ast.Call) and isinstance(node.func, ast.Name)):
+        raise SpecError("a pipeline is made of calls over input_matrix")
+    name = node.func.id
+    if name == "CombineDFs":
+        return [(name, {"branches": tuple(_steps(arg) for arg in node.args)})]
+    if len(node.args) != 1:
+        raise SpecError(f"{name} takes one input")
+    try:
+        params = {kw.arg.split("__", 1)[-1]: ast.literal_eval(kw.value) for kw in node.keywords}
+    except ValueError:
+        raise SpecError(f"{name} has a setting that is not a literal") from None
+    return [*_steps(node.args[0]), (name, params)]
+
+
 def parse_pipeline(text: str) -> list[tuple[str, dict]]:
     """A logged call expression as a spec, innermost step first.
 
     Expressions are Python call syntax, so Python's own ``ast`` reads them.
-    Only chains over ``input_matrix`` map to a spec; branches
-    (``CombineDFs``) raise ``SpecError``.
     """
-    import ast
-
     try:
-        node = ast.parse(text, mode="eval").body
+        spec = _steps(ast.parse(text, mode="eval").body)
     except SyntaxError as exc:
         raise SpecError(f"unreadable pipeline: {exc.msg}") from None
-    steps = []
-    while isinstance(node, ast.Call) and isinstance(node.func, ast.Name):
-        name = node.func.id
-        if name == "CombineDFs" or len(node.args) != 1:
-            raise SpecError(f"{name} joins branches; only chains are refitted")
-        try:
-            params = {kw.arg.split("__", 1)[-1]: ast.literal_eval(kw.value) for kw in node.keywords}
-        except ValueError:
-            raise SpecError(f"{name} has a setting that is not a literal") from None
-        steps.append((name, params))
-        node = node.args[0]
-    if not (isinstance(node, ast.Name) and node.id == "input_matrix") or not steps:
-        raise SpecError("a pipeline is a chain of calls over input_matrix")
-    spec = steps[::-1]
-    if spec[-1][0] in UNSUPPORTED:
-        raise SpecError(f"{spec[-1][0]} has no Spark counterpart here")
+    if not spec or spec[-1][0] not in CLASSIFIERS:
+        raise SpecError("a pipeline ends with a classifier")
     return spec
 
 
@@ -354,7 +412,7 @@ def refit_cells(cells: DataFrame, folded: DataFrame, keys: list[str], parallelis
             score = f1_macro(pred.filter(F.col("error").isNull()), keys).select(*keys, F.col("f1_macro").alias("score_refitted"))
             out = mine.join(score, keys, "left").join(bad, keys, "left").withColumn("fitted_pipeline", F.lit(text)).checkpoint()
             return out.withColumn("refit_time", F.lit(time.perf_counter() - t0))
-        except Exception as exc:  # an unreadable or unfittable winner is reported on its cells
+        except FITTING_ERRORS as exc:  # an unreadable or unfittable winner is reported on its cells
             msg = f"{type(exc).__name__}: {str(exc).splitlines()[0][:300] if str(exc) else ''}"
             return mine.select(*keys, F.lit(None).cast("double").alias("score_refitted"), F.lit(msg).alias("error"),
                                F.lit(text).alias("fitted_pipeline"), F.lit(None).cast("double").alias("refit_time"))

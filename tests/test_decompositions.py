@@ -162,8 +162,9 @@ def test_rfe_keeps_the_informative_position(spark):
     assert kept == [0]
 
 
-def test_elimination_order_breaks_ties_by_position():
-    assert M.elimination_order([0.1, 0.0, 0.0, 0.5], [4, 5, 6, 7], 2) == [5, 6]
+def test_elimination_breaks_ties_by_position(spark):
+    rows = [("g", i, [1.0, float(i % 2), 2.0, 3.0], i % 2) for i in range(20)]  # constants are all worth nothing
+    assert M.fit_rfe(_frame(spark, rows), ["dataset"], n_features=2, step=1.0, n_trees=5).first()["__keep"] == [1, 3]
 
 
 def test_sample_kmeans_quota_per_cluster(spark):

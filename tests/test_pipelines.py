@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ratiolab.operators import classifiers as C
 from ratiolab.operators import pipelines as PL
@@ -36,8 +37,9 @@ def test_check_spec(spark):
         PL.check_spec([("PCA", {}), ("GaussianNB", {})], space)
     with pytest.raises(PL.SpecError):
         PL.check_spec([("StandardScaler", {})], space)
+    PL.check_spec([("KNeighborsClassifier", {"n_neighbors": 5})], space)
     with pytest.raises(PL.SpecError):
-        PL.check_spec([("KNeighborsClassifier", {"n_neighbors": 5})], space)
+        PL.check_spec([("KNeighborsClassifier", {"n_neighbors": 6})], space)
 
 
 def _rows():
@@ -73,7 +75,7 @@ def test_fit_and_score_job(spark, data_root):
         assert 0.0 <= r["test_score"] <= 1.0 and 0.0 <= r["train_score"] <= 1.0
         assert r["train_size"] >= 1 and r["fit_time"] >= 0
     with pytest.raises(PL.SpecError):
-        EX.fit_and_score(spark, folder, spec=[("KNeighborsClassifier", {"n_neighbors": 5})])
+        EX.fit_and_score(spark, folder, spec=[("KNeighborsClassifier", {"n_neighbors": 6})])
 
 
 def test_draw_specs_are_seeded_distinct_and_listed(spark):
@@ -83,7 +85,7 @@ def test_draw_specs_are_seeded_distinct_and_listed(spark):
     assert len({PL.spec_text(s) for s in a}) == len(a)
     for spec in a:
         PL.check_spec(spec, _space(spark))
-        assert spec[-1][0] == "GaussianNB" and len(spec) <= 3
+        assert spec[-1][0] in ("GaussianNB", "KNeighborsClassifier") and len(spec) <= 3
 
 
 def test_batched_inner_cross_validation_equals_fold_by_fold(spark):
@@ -111,8 +113,10 @@ def test_parse_pipeline_reads_logged_chains():
     assert PL.parse_pipeline(text) == [("StandardScaler", {}), ("SelectPercentile", {"percentile": 50}), ("GaussianNB", {})]
     assert PL.parse_pipeline(PL.spec_text([("Normalizer", {"norm": "l1"}), ("LogisticRegression", {"penalty": "l2", "C": 0.01})])) == [
         ("Normalizer", {"norm": "l1"}), ("LogisticRegression", {"penalty": "l2", "C": 0.01})]
-    for bad in ("KNeighborsClassifier(CombineDFs(RobustScaler(input_matrix), input_matrix), KNeighborsClassifier__n_neighbors=1)",
-                "SGDClassifier(input_matrix, SGDClassifier__alpha=0.01)", "GaussianNB(other_matrix)", "GaussianNB(input_matrix"):
+    joined = "KNeighborsClassifier(CombineDFs(RobustScaler(input_matrix), input_matrix), KNeighborsClassifier__n_neighbors=1)"
+    assert PL.parse_pipeline(joined) == [("CombineDFs", {"branches": ([("RobustScaler", {})], [])}), ("KNeighborsClassifier", {"n_neighbors": 1})]
+    assert PL.spec_text(PL.parse_pipeline(joined)) == joined
+    for bad in ("RobustScaler(input_matrix)", "input_matrix", "GaussianNB(other_matrix)", "GaussianNB(input_matrix"):
         with pytest.raises(PL.SpecError):
             PL.parse_pipeline(bad)
 
@@ -121,9 +125,9 @@ def test_refit_cells_matches_a_direct_fit(spark):
     rows = _rows()
     folded = spark.createDataFrame([(r[0], r[1], r[2], r[3], r[1] % 5) for r in rows], "dataset string, row_id long, features array<double>, label int, fold int")
     cells = spark.createDataFrame([("r", "big", 2, "GaussianNB(StandardScaler(input_matrix))"), ("r", "small", 0, "GaussianNB(StandardScaler(input_matrix))"),
-                                   ("r", "big", 1, "SGDClassifier(input_matrix)")], "run_id string, dataset string, cv_iter int, fitted_pipeline string")
+                                   ("r", "big", 1, "SGDClassifier(input_matrix, SGDClassifier__eta=1)")], "run_id string, dataset string, cv_iter int, fitted_pipeline string")
     out = {(r["dataset"], r["cv_iter"]): r for r in PL.refit_cells(cells, folded, ["run_id", "dataset", "cv_iter"]).collect()}
-    assert out[("big", 1)]["score_refitted"] is None and "SGDClassifier" in out[("big", 1)]["error"]
+    assert out[("big", 1)]["score_refitted"] is None and "eta" in out[("big", 1)]["error"]
     from ratiolab.operators.metrics import f1_macro
 
     for name, f in (("big", 2), ("small", 0)):
@@ -134,6 +138,16 @@ def test_refit_cells_matches_a_direct_fit(spark):
         assert out[(name, f)]["error"] is None
 
 
+def test_branches_and_inner_classifiers_make_features(spark):
+    df = spark.createDataFrame(_rows(), SCHEMA)
+    train, test = df.filter("row_id % 4 != 0"), df.filter("row_id % 4 = 0")
+    for side in PL._apply_steps(PL.parse_pipeline("GaussianNB(CombineDFs(Binarizer(input_matrix, Binarizer__threshold=0.5), GaussianNB(input_matrix)))")[:-1], train, test, ["dataset"]):
+        for r in side.join(df.select("row_id", F.col("features").alias("x")), "row_id").collect():
+            cut, stacked = r["features"][:3], r["features"][3:]
+            assert cut == [float(v > 0.5) for v in r["x"]] and stacked[4:] == r["x"]
+            assert stacked[0] == float(np.argmax(stacked[1:4])) and sum(stacked[1:4]) == pytest.approx(1)
+
+
 @pytest.mark.parametrize("interaction_only", [False, True])
 @pytest.mark.parametrize("degree", [2, 3, 4])
 def test_polynomial_features_of_every_degree(spark, degree, interaction_only):
@@ -177,5 +191,4 @@ def test_random_search_reads_all_rows_and_draws_every_classifier(spark, monkeypa
         EX.random_search(spark, "").collect()
     held_out = EX.S.stratified_folds(rows, k=5, seed=42).filter("fold = 0").count()
     assert seen == [rows.count() - held_out]
-    options = {name: {} for name in (*PL.NB_CLASSIFIERS, *PL.MLLIB_CLASSIFIERS, *PL.UNSUPPORTED)}
-    assert {spec[-1][0] for spec in PL.draw_specs(options, 50)} == {*PL.NB_CLASSIFIERS, *PL.MLLIB_CLASSIFIERS}
+    assert {spec[-1][0] for spec in PL.draw_specs({name: {} for name in PL.CLASSIFIERS}, 50)} == {*PL.CLASSIFIERS}

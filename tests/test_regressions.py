@@ -2,6 +2,7 @@
 
 from ratiolab.operators import classifiers as C
 from ratiolab.operators import experiment as E
+from ratiolab.operators import linear
 from ratiolab.operators import sampling as S
 from ratiolab.operators import transforms as X
 
@@ -19,7 +20,7 @@ def _right(df):
 def test_linear_models_learn_under_a_strong_penalty(spark):
     df = _two_classes(spark)
     for name, params in (("logistic_regression", {"C": 0.01}), ("logistic_regression", {"penalty": "l1"}), ("linear_svc", {"C": 0.01})):
-        assert _right(C.fit_predict_mllib(name, df, df, ["dataset"], params)) == 400
+        assert _right(linear.fit_predict(name, df, df, ["dataset"], params)) == 400
 
 
 def test_gaussian_nb_far_from_zero(spark):
