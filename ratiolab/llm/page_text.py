@@ -1,9 +1,10 @@
 """Main text of web pages, by deducing the template that the pages of a host share.
 
-Tags that occur equally often in each of a host's pages form an equivalence class.  Classes of several tags
-in enough pages are the host's template.  Template tags, nested as they open and close, divide pages into slots.
-Slots whose text is the same on all pages, or mostly links, belong to the template; the others hold the main text.
-Hosts with too few pages for a template go by common class, id and role names instead.
+Elements that occur equally often in each of a host's pages form an equivalence class.  A class is valid if it
+has several elements that follow each other in the same order on all pages.  Valid classes, nested as their
+elements are, form the template and divide pages into slots.  Slots whose text is the same on all pages, or mostly
+links, are filled by the template; the text of all others shows where the article is.  The article is kept whole,
+also what it shares with other pages, but for elements whose tag or name stands for comments, adverts and the like.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratiolab.llm.tables import checkpointed, small_or_shuffled, table
+from ratiolab.llm.tables import BROADCAST_BYTES, checkpointed, table
+from ratiolab.operators.guards import broadcast_if_small
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
@@ -96,48 +98,71 @@ class Outline:
                 if ends:
                     del open_now[ends:]
 
-    def sizes(self) -> list[int]:
-        """Characters of text in every element, head and titles left out."""
+    def sizes(self, fills: frozenset[int] = frozenset()) -> list[int]:
+        """Characters of text in every element outside of the slots ``fills``, head and titles left out."""
         sizes = [0] * len(self.names)
         for element, text in self.texts:
-            sizes[element] += len(text.strip())
+            if self.slots[element] not in fills:
+                sizes[element] += len(text.strip())
         for element in range(len(sizes) - 1, 0, -1):
             if self.names[element] in ("head", "title"):
                 sizes[element] = 0
             sizes[self.parents[element]] += sizes[element]
         return sizes
 
-    def shown(self, by_name: bool = True) -> list[bool]:
-        """Is the element part of the main text?  ``by_name`` also hides elements by their class, id and role names.
+    def article(self, fills: frozenset[int] | None) -> int:
+        """The element that holds the article, or 0 for the whole page.
 
-        What holds the longest article is never hidden.  On pages without an article, neither is a form or a named
-        element that holds most of the text.
+        It is the article or main element with most text outside of the slots that the template ``fills``.  Where there is
+        none, it is the innermost element with over half of that text.
         """
         sizes = self.sizes()
+        own = self.sizes(fills) if fills else sizes
         wanted = next((a for a in ARTICLES if a in self.names), None)
-        holders = {0}
         if wanted:
-            element = max((i for i, name in enumerate(self.names) if name == wanted), key=lambda i: sizes[i])
-            while element:
-                holders.add(element)
-                element = self.parents[element]
-        inside, hidden = [not wanted], [False]
+            return max((i for i, name in enumerate(self.names) if name == wanted), key=lambda i: (own[i], sizes[i]))
+        if fills is None:
+            return 0
+        inner = max((i for i in range(len(own)) if 2 * own[i] > own[0]), default=0)
+        while self.names[inner] in INLINE or self.names[inner] in ("p", "h1"):  # blocks of text lie within the article
+            inner = self.parents[inner]
+        return 0 if self.names[inner] in ("html", "body") else inner
+
+    def shown(self, fills: frozenset[int] | None = None) -> list[bool]:
+        """Is the element part of the main text?
+
+        Elements are hidden by their tag or by their class, id and role names.  What holds the article is never hidden.
+        On pages without an article or main element, neither is a form or a named element that holds most of the text,
+        and text outside of the article counts if the template doesn't fill its slot.
+        """
+        sizes, article = self.sizes(), self.article(fills)
+        tagged = self.names[article] in ARTICLES
+        holders, element = {0}, article
+        while element:
+            holders.add(element)
+            element = self.parents[element]
+        inside, hidden = [not article], [False]
         for i in range(1, len(self.names)):
             name, parent = self.names[i], self.parents[i]
-            around = name in AROUND and not (name == "header" and wanted and inside[parent])
-            named = name == "form" or by_name and not AROUND_NAMES.isdisjoint(self.labels[i].split()[1:])
-            most = not wanted and 2 * sizes[i] > sizes[0]
-            inside.append(inside[parent] or name == wanted)
+            around = name in AROUND and not (name == "header" and tagged and inside[parent])
+            named = name == "form" or not AROUND_NAMES.isdisjoint(self.labels[i].split()[1:])
+            most = not tagged and 2 * sizes[i] > sizes[0]
+            inside.append(inside[parent] and article > 0 or i == article or tagged and name == self.names[article])
             hidden.append(hidden[parent] or i not in holders and (around or named and not most))
-        return [i and not h for i, h in zip(inside, hidden, strict=True)]
+        return [not h and (s or not tagged and slot not in (fills or ())) for s, h, slot in zip(inside, hidden, self.slots, strict=True)]
+
+
+def _elements(html: str | None) -> Iterator[str]:
+    """Labels of a page's elements in order; end tags say nothing new."""
+    return (label for kind, _, label in _tokens(html or "") if kind == "open")
 
 
 def _tag_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's number of every tag."""
+    """Each page's number of every element."""
     for batch in batches:
         hosts, pages, tags, counts = [], [], [], []
         for host, page, html in zip(*(batch.column(c).to_pylist() for c in ("host", "page_key", "html")), strict=True):
-            found = Counter(label for kind, _, label in _tokens(html or "") if kind != "text")
+            found = Counter(_elements(html))
             hosts += [host] * len(found)
             pages += [page] * len(found)
             tags += found.keys()
@@ -145,16 +170,45 @@ def _tag_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(hosts, pa.string()), pa.array(pages, pa.int64()), pa.array(tags, pa.string()), pa.array(counts, pa.int64())], ["host", "page_key", "tag", "n"])
 
 
-def host_tags(pages: DataFrame) -> DataFrame:
-    """For each ``host``, the ``tags`` of its template.
+def element_classes(pages: DataFrame) -> DataFrame:
+    """Elements with equal occurrence vectors: ``host``, ``vector`` and the ``tags`` of each class of several.
 
-    The pages of a tag's occurrence vector are folded into one hash, so the vectors of a host of any size are
-    compared without being gathered.
+    A vector is summed into one number, so those of a host of any size are compared without being gathered, and pages
+    that are stored twice change no class.
     """
     counts = pages.mapInArrow(_tag_counts, "host string, page_key long, tag string, n long")
-    vectors = counts.groupBy("host", "tag").agg(F.bit_xor(F.xxhash64("page_key", "n")).alias("vector"), F.count("*").alias("pages"))
-    classes = vectors.where(F.col("pages") >= LEAST_PAGES).groupBy("host", "vector", "pages").agg(F.collect_list("tag").alias("tags"))
-    return classes.where(F.size("tags") > 1).groupBy("host").agg(F.flatten(F.collect_list("tags")).alias("tags"))
+    found = F.sum(F.xxhash64("page_key", "n").cast("decimal(38,0)"))
+    vectors = counts.groupBy("host", "tag").agg(found.alias("vector"), F.approx_count_distinct("page_key", 0.01).alias("pages"))
+    classes = vectors.where(F.col("pages") >= LEAST_PAGES).groupBy("host", "vector").agg(F.array_sort(F.collect_list("tag")).alias("tags"))
+    return classes.where(F.size("tags") > 1)
+
+
+def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every page and class, a hash of the order in which the class's elements follow each other, 0 if it changes."""
+    for batch in batches:
+        rows = []
+        for host, html, classes in zip(*(batch.column(c).to_pylist() for c in ("host", "html", "classes")), strict=True):
+            class_of = {tag: i for i, tags in enumerate(classes) for tag in tags}
+            found = defaultdict(list)
+            for tag in _elements(html):
+                if tag in class_of:
+                    found[class_of[tag]].append(tag)
+            for i, tags in found.items():
+                turn = tags[: len(classes[i])]
+                same = tags == turn * (len(tags) // len(turn))
+                rows.append((host, classes[i], _slot(1, " > ".join(turn)) if same else 0))
+        columns = list(zip(*rows, strict=True)) or [()] * 3
+        kinds = (pa.string(), pa.list_(pa.string()), pa.int64())
+        yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "tags", "order"])
+
+
+def host_tags(pages: DataFrame) -> DataFrame:
+    """For each ``host``, the ``tags`` of its template: those of all classes whose elements keep one order on all pages."""
+    classes = checkpointed(element_classes(pages)).groupBy("host").agg(F.collect_list("tags").alias("classes"))
+    known = pages.select("host", "html").join(broadcast_if_small(classes, BROADCAST_BYTES), "host")
+    orders = known.mapInArrow(_orders, "host string, tags array<string>, order long").groupBy("host", "tags")
+    valid = orders.agg(F.min("order").alias("least"), F.max("order").alias("most")).where("least = most AND least != 0")
+    return valid.groupBy("host").agg(F.flatten(F.collect_list("tags")).alias("tags"))
 
 
 def _slot_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +234,7 @@ def _slot_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def host_templates(pages: DataFrame) -> DataFrame:
     """For each ``host`` with enough pages, the ``tags`` of its template and the slots that the template ``fills``."""
     tags = checkpointed(host_tags(pages))
-    known = pages.select("host", "html").join(small_or_shuffled(tags, 2048), "host")
+    known = pages.select("host", "html").join(broadcast_if_small(tags, BROADCAST_BYTES), "host")
     texts = known.mapInArrow(_slot_texts, "host string, slot long, page long, text long, n_chars long, n_linked long")
     ends = [f(c).alias(f"{n}_{c}") for c in ("page", "text") for n, f in (("least", F.min), ("most", F.max))]
     slots = texts.groupBy("host", "slot").agg(F.count("*").alias("pages"), *ends, F.sum("n_chars").alias("n_chars"), F.sum("n_linked").alias("n_linked"))
@@ -192,14 +246,9 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
 
 def main_text(html: str, tags: frozenset[str] = frozenset(), fills: frozenset[int] | None = None) -> str:
-    """Text of the article, or of the whole body if the page has none, without the slots that the template ``fills``.
-
-    Without a template, names tell what stands around the text.
-    """
+    """Text of a page's article, given its host's template ``tags`` and the slots that the template ``fills``, if known."""
     page = Outline(html, tags)
-    shown = page.shown(by_name=fills is None)
-    if fills:
-        shown = [s and slot not in fills for s, slot in zip(shown, page.slots, strict=True)]
+    shown = page.shown(fills)
     return " ".join("".join(text if shown[element] else " " for element, text in page.texts).split())
 
 
@@ -211,14 +260,14 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", "^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    templates = checkpointed(host_templates(pages.select("host", F.xxhash64("page_id", "url").alias("page_key"), "html")))
+    templates = checkpointed(host_templates(pages.select("host", F.xxhash64("html").alias("page_key"), "html")))
 
     @F.arrow_udf("string")
     def text(html: pa.Array, tags: pa.Array, fills: pa.Array) -> pa.Array:
         pages = zip(html.to_pylist(), tags.to_pylist(), fills.to_pylist(), strict=True)
         return pa.array([main_text(h or "", frozenset(t or ()), None if f is None else frozenset(f)) for h, t, f in pages], pa.string())
 
-    return pages.join(small_or_shuffled(templates, 4096), "host", "left").select("page_id", "url", text("html", "tags", "fills").alias("text"))
+    return pages.join(broadcast_if_small(templates, BROADCAST_BYTES), "host", "left").select("page_id", "url", text("html", "tags", "fills").alias("text"))
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:

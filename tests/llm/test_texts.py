@@ -131,3 +131,27 @@ def test_slots_that_a_host_repeats_are_left_out(spark):
     texts = {r.page_id: r.text for r in found}
     assert [texts[i] for i in range(5)] == [" ".join([f"Head {i}"] + [f"Story {i} goes on"] * (i + 1)) for i in range(5)]
     assert len(found) == 9 and texts[9].endswith("Head 9 Alone")
+
+
+ARTICLE = """<html><body><nav><a href="/">Menu</a></nav><article><h1>Dish {0}</h1><p>Story {0} of a dish</p><h2>Ingredients</h2><ul><li><a href="/salt">Salt</a></li>
+<li><a href="/rice">Rice</a></li></ul><h2>Method</h2><p>Cook it {0} times</p><div class="comments"><p>Reader {0} liked it</p></div><div class="newsletter">Write to us</div>
+</article><footer>Us</footer></body></html>"""
+PAGES = "page_id long, url string, html string"
+
+
+@pytest.mark.parametrize("template", [ARTICLE, ARTICLE.replace("article", "div")])
+def test_articles_keep_what_they_share_and_lose_comments(spark, template):
+    # Made-up recipes whose subheadings and ingredients are the same on all pages.
+    texts = []
+    for n in (1, 2, 4, 9):
+        rows = [(i, f"https://e.example/{i}", template.format(i)) for i in range(n)]
+        texts.append({r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows + rows[:1], PAGES)).collect()}[0])
+    assert set(texts) == {"Dish 0 Story 0 of a dish Ingredients Salt Rice Method Cook it 0 times"}
+
+
+def test_classes_are_those_of_equal_counts_in_one_order(spark):
+    # Made-up pages: a and b always come in turn, c and d equally often but in any order, e alone.
+    pages = ["<a><b></b></a>" * n + ("<c></c><d></d>" if n % 2 else "<d></d><c></c>") + "<e></e>" * (n % 3) for n in range(1, 6)]
+    df = spark.createDataFrame([("h", i, p) for i, p in enumerate(pages)] + [("h", 0, pages[0])], "host string, page_key long, html string")
+    assert sorted(sorted(r.tags) for r in page_text.element_classes(df).collect()) == [["a", "b"], ["c", "d"]]
+    assert [sorted(r.tags) for r in page_text.host_tags(df).collect()] == [["a", "b"]]
