@@ -174,11 +174,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
     members = members.join(shared, "bucket").join(classes.select("doc_id", "sketch"), "doc_id")
     buckets = deal_groups(checkpointed(members), "bucket", "doc_id", F.lit(1), BUCKET_ROWS)
-    families = connected_components(buckets.select("task", "doc_id", "sketch").mapInArrow(_link_sketches, "a long, b long"))
+    # Links are stored before they are joined to components, so that a task runs one Python worker at a time.
+    families = connected_components(checkpointed(buckets.select("task", "doc_id", "sketch").mapInArrow(_link_sketches, "a long, b long")))
     texts = docs.join(small_or_shuffled(checkpointed(families.withColumnRenamed("node", "doc_id")), 64), "doc_id")
     sets = checkpointed(texts.mapInArrow(_sets(shingle), "doc_id long, component long, shingles binary"))
     families = deal_groups(sets, "component", "doc_id", F.length("shingles") / 8, FAMILY_SHINGLES)
-    linked = connected_components(families.select("task", "doc_id", "shingles").mapInArrow(_link_sets(percent), "a long, b long"))
+    linked = connected_components(checkpointed(families.select("task", "doc_id", "shingles").mapInArrow(_link_sets(percent), "a long, b long")))
     classes = classes.select("set_id", F.col("doc_id").alias("node")).join(linked, "node", "left")
     classes = checkpointed(classes.select("set_id", F.coalesce("component", "node").alias("component_id")))
     out = signatures.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
