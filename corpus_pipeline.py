@@ -17,8 +17,21 @@ from ratiolab.llm.tables import small_or_shuffled, stored, table
 from ratiolab.llm.toxicity import REJECT_FROM, toxicity, train_on_labels
 
 
+BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def _small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let Python workers get few documents at a time.
+
+    Batches are kept outside of the heap, where they add to what every stage before has left there.
+    """
+    if int(spark.conf.get(BATCH)) > rows:
+        spark.conf.set(BATCH, rows)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Reject documents that the toxicity model is sure about."""
+    _small_batches(spark)
     machine = train_on_labels(docs, table(spark, folder, "labels", "doc_id", "toxic"))
     return docs.where(toxicity(machine, spark) < REJECT_FROM)
 
@@ -28,6 +41,7 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
     Rows are told apart by a key of their own, as ids may repeat or be null.
     """
+    _small_batches(spark)
     keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()))
     found = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
     copies = stored(found.where("doc_id != component_id").select(F.col("doc_id").alias("row_key"), "component_id"))
@@ -41,6 +55,7 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take repeated passages out of the texts; documents stay, even if nothing of their text does."""
+    _small_batches(spark)
     columns = docs.columns
     found = repeated_spans(docs, into="repeated_spans")
     found = found.withColumn("text", F.when(F.col("repeated_spans").isNull(), F.col("text")).otherwise(without_spans("text", "repeated_spans")))
@@ -51,12 +66,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Reject documents of which a twentieth or more comes from the benchmark."""
+    _small_batches(spark)
     benchmark = table(spark, folder, "benchmark", "item_id", "text")
     return find_benchmark(docs, benchmark, into="benchmark_words").where(~is_contaminated("benchmark_words")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack what is left into training sequences, one row per piece of a document."""
+    _small_batches(spark)
     return pack_documents(docs)
 
 
