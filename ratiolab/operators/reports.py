@@ -333,3 +333,44 @@ def export_runs_flat(runs: DataFrame) -> DataFrame:
 def union_runs(frames: list[DataFrame]) -> DataFrame:
     """Union of run logs by column name; repeated runs are kept and later averaged together."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def compare_ratios_with_full(means: DataFrame) -> DataFrame:
+    """Per budget and ratio below full data: in how many datasets a sample did better, and the sign test's p-value.
+
+    ``means`` is the result of ``mean_by_ratio``.  Half of all outcomes of n fair tosses, times two, is the p-value; its terms
+    are binomial coefficients, each made from the one before.
+    """
+    known = means.filter(F.col("mean_score_refitted").isNotNull()).select(*CELL, F.col("mean_score_refitted").alias("score"))
+    full = known.filter(F.col("sampling_ratio") == 1.0).select("dataset", "max_time_mins", F.col("score").alias("full_score"))
+    gain = F.round(F.col("score") - F.col("full_score"), 9)
+    pairs = known.filter(F.col("sampling_ratio") != 1.0).join(full, ["dataset", "max_time_mins"]).withColumn("gain", gain)
+    found = pairs.groupBy("max_time_mins", "sampling_ratio").agg(
+        F.count(F.lit(1)).alias("n_datasets"), F.count(F.when(F.col("gain") > 0, 1)).alias("n_better"), F.count(F.when(F.col("gain") == 0, 1)).alias("n_equal"),
+        F.count(F.when(F.col("gain") < 0, 1)).alias("n_worse"), F.avg("gain").alias("mean_gain"),
+    )
+    n, most = F.col("n_better") + F.col("n_worse"), F.greatest("n_better", "n_worse")
+    first = F.struct(F.pow(F.lit(0.5), n).alias("term"), F.pow(F.lit(0.5), n).alias("sum"))
+    following = F.when(most < n, F.sequence(F.lit(1).cast("long"), n - most)).otherwise(F.array().cast("array<bigint>"))
+
+    def add(state: Column, i: Column) -> Column:
+        term = state["term"] * (n - i + 1) / i
+        return F.struct(term.alias("term"), (state["sum"] + term).alias("sum"))
+
+    return found.withColumn("p_value", F.least(F.lit(1.0), 2 * F.aggregate(following, first, add)["sum"]))
+
+
+def search_convergence(candidates: DataFrame) -> DataFrame:
+    """Per cell and generation: distinct pipelines logged so far, the best score so far and the generation that had it first."""
+    score = F.col("internal_cv_score")
+    scored = (F.col("operator_count") != 5000) & (F.abs(score) < float("inf"))
+    firsts = candidates.groupBy(*RUN_KEY, "pipeline").agg(F.min("generation").alias("generation"))
+    new = firsts.groupBy(*RUN_KEY, "generation").agg(F.count(F.lit(1)).alias("new"))
+    best = candidates.groupBy(*RUN_KEY, "generation").agg(F.max(F.when(scored, score)).alias("best"))
+    upto = Window.partitionBy(*RUN_KEY).orderBy("generation")
+    top = F.max(F.when(F.col("best").isNotNull(), F.struct("best", (-F.col("generation")).alias("since")))).over(upto)
+    found = best.join(new, [*RUN_KEY, "generation"], "left").withColumn("top", top)
+    return found.select(
+        *RUN_KEY, "generation", F.sum(F.coalesce("new", F.lit(0))).over(upto).alias("n_pipelines"), F.col("top.best").alias("best_score"),
+        (-F.col("top.since")).alias("best_generation"),
+    )

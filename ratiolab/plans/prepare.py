@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratiolab.operators import groups
 from ratiolab.operators import prepare as P
 from ratiolab.operators import reports as R
 from ratiolab.operators import requests as Q
 from ratiolab.operators import sampling as S
+from ratiolab.sources import delimited
 from ratiolab.sources import outputs as O
 from ratiolab.sources import tables as T
 
@@ -275,3 +277,23 @@ def oversample(spark: SparkSession, folder: str) -> DataFrame:
 def sample_kmeans(spark: SparkSession, folder: str, ratio: float = 0.1, k: int = 8, seed: int = 42) -> DataFrame:
     """Cluster-proportional sample of every dataset at ``ratio``: k-means on the median-imputed features, quotas per cluster."""
     return S.sample_kmeans(P.impute_median(clean_rows(spark, folder)), ratio, k, seed).select("row_id", "dataset", "label", "cluster")
+
+
+def load_delimited_datasets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """One numeric feature table from the delivered text files of all datasets.
+
+    Given an ``output`` folder, also writes the table by dataset, the rejected lines with their reasons, and the column
+    names and value codes that explain the features.
+    """
+    found = delimited.load(T.read_table(spark, folder, "source_lines"), T.read_table(spark, folder, "dataset_catalog"))
+    if output:
+        O.write_partitioned(found.rows, f"{output}/rows", "dataset")
+        for name in ("rejected", "columns", "codes"):
+            getattr(found, name).write.parquet(f"{output}/{name}")
+    return found.rows
+
+
+def group_folds(spark: SparkSession, folder: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Folds of all orders with a status, by customer, for a model that predicts the status."""
+    orders = T.read_table(spark, folder, "orders").select("o_orderkey", "o_custkey", "o_orderstatus")
+    return groups.group_folds(orders, "o_orderkey", "o_custkey", "o_orderstatus", k, seed)

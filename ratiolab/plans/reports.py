@@ -341,3 +341,41 @@ def ingest_run_logs(spark: SparkSession, folder: str, stored_log: str | None = N
         O.write_run_log(runs, stored_log)
         runs, _ = O.latest_run_log(spark, stored_log, runs.schema)
     return runs.select(*INGESTED_COLUMNS)
+
+
+COMPARE_RATIOS_WITH_FULL_SQL = "WITH " + MEANS_CTE + """,
+pairs AS (
+  SELECT m.max_time_mins, m.sampling_ratio, round(m.mean_score_refitted - f.mean_score_refitted, 9) AS gain
+  FROM means m JOIN means f ON m.dataset = f.dataset AND m.max_time_mins = f.max_time_mins AND f.sampling_ratio = 1.0
+  WHERE m.sampling_ratio <> 1.0 AND m.mean_score_refitted IS NOT NULL AND f.mean_score_refitted IS NOT NULL
+),
+counts AS (
+  SELECT max_time_mins, sampling_ratio, count(*) AS n_datasets, count(*) FILTER (gain > 0) AS n_better, count(*) FILTER (gain = 0) AS n_equal,
+         count(*) FILTER (gain < 0) AS n_worse, avg(gain) AS mean_gain
+  FROM pairs GROUP BY ALL
+)
+SELECT *, CASE WHEN n_better + n_worse = 0 THEN 1.0 ELSE least(1.0, 2 * list_sum(list_transform(
+         generate_series(greatest(n_better, n_worse), n_better + n_worse),
+         lambda i: exp(lgamma(n_better + n_worse + 1) - lgamma(i + 1) - lgamma(n_better + n_worse - i + 1) - (n_better + n_worse) * ln(2))))) END AS p_value
+FROM counts"""
+
+SEARCH_CONVERGENCE_SQL = """
+WITH c AS (SELECT *, operator_count <> 5000 AND isfinite(internal_cv_score) AS ok FROM candidate_log),
+g AS (SELECT DISTINCT run_id, dataset, max_time_mins, sampling_ratio, cv_iter, generation FROM c),
+upto AS (
+  SELECT g.*, count(DISTINCT c.pipeline) AS n_pipelines, max(c.internal_cv_score) FILTER (c.ok) AS best_score
+  FROM g JOIN c USING (run_id, dataset, max_time_mins, sampling_ratio, cv_iter) WHERE c.generation <= g.generation GROUP BY ALL
+)
+SELECT u.*, (SELECT min(c.generation) FROM c WHERE c.ok AND c.internal_cv_score = u.best_score AND (c.run_id, c.dataset, c.max_time_mins, c.sampling_ratio, c.cv_iter)
+             = (u.run_id, u.dataset, u.max_time_mins, u.sampling_ratio, u.cv_iter)) AS best_generation
+FROM upto u"""
+
+
+def compare_ratios_with_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Does searching on a sample beat searching on all data?  One sign test per budget and ratio, over all datasets."""
+    return R.compare_ratios_with_full(R.mean_by_ratio(T.run_log(spark, folder)))
+
+
+def search_convergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How every cell's best candidate improves over the generations."""
+    return R.search_convergence(T.candidate_log(spark, folder, distinct=False))

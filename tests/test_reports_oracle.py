@@ -26,6 +26,8 @@ CASES = [
     (P.backfill_refits, P.BACKFILL_REFITS_SQL),
     (P.export_runs_csv, P.EXPORT_RUNS_CSV_SQL),
     (P.ingest_run_logs, P.INGEST_RUN_LOGS_SQL),
+    (P.compare_ratios_with_full, P.COMPARE_RATIOS_WITH_FULL_SQL),
+    (P.search_convergence, P.SEARCH_CONVERGENCE_SQL),
 ]
 
 
