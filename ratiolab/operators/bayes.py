@@ -116,6 +116,9 @@ def predict_gaussian_nb(test: DataFrame, models: DataFrame) -> DataFrame:
 
 def gaussian_nb_curve(rows: DataFrame, ratios: list[float] = CURVE_RATIOS, k: int = 5, seed: int = 42) -> DataFrame:
     """Per dataset and ratio: sample size and mean and population deviation over folds of the test macro F1."""
+    # The model doesn't change when features move, and about their means no sum of squares cancels out.
+    means = rows.groupBy("dataset").agg(Summarizer.mean(array_to_vector("features")).alias("m")).select("dataset", vector_to_array("m").alias("__m"))
+    rows = rows.join(broadcast_if_small(means), "dataset").withColumn("features", F.zip_with("features", "__m", lambda x, m: x - m)).drop("__m")
     folded = stratified_folds(rows, k=k, seed=seed).persist()
     sizes = curve_sizes(folded, ratios, k)
     banded = banded_training_rows(folded, sizes, k, seed)

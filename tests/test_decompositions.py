@@ -39,8 +39,22 @@ def test_gram_moments_match_numpy(spark):
     for name in ("hot", "cold"):
         x = _group(rows, name)
         assert got[name]["n"] == len(x)
-        assert np.allclose(got[name]["s"], x.sum(0))
-        assert np.allclose(np.array(got[name]["g"]).reshape(4, 4), x.T @ x)
+        assert np.allclose(got[name]["m"], x.mean(0)) and np.allclose(got[name]["s"], 0, atol=1e-9)
+        assert np.allclose(np.array(got[name]["g"]).reshape(4, 4), (x - x.mean(0)).T @ (x - x.mean(0)))
+
+
+def test_values_far_from_zero_change_nothing(spark):
+    from ratiolab.operators.bayes import gaussian_nb_curve
+
+    near = _mixed_rows()
+    far = [(d, i, [v + 1e9 for v in x], y) for d, i, x, y in near]
+    a, b = _frame(spark, near), _frame(spark, far)
+    variances = [np.var([r["features"] for r in D.pca(df, ["dataset"]).collect() if r["dataset"] == "hot"], axis=0) for df in (a, b)]
+    assert np.allclose(*variances, rtol=1e-5) and variances[0].min() > 0
+    clusters = [{r["dataset"]: r["__clusters"] for r in D.fit_agglomerate(df, ["dataset"]).collect()} for df in (a, b)]
+    assert clusters[0] == clusters[1]
+    curves = [{(r["dataset"], r["sampling_ratio"]): r["score_mean"] for r in gaussian_nb_curve(df, [0.3, 1.0]).collect()} for df in (a, b)]
+    assert curves[0] == pytest.approx(curves[1])
 
 
 def test_pca_matches_eigen_decomposition(spark):
