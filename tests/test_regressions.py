@@ -1,10 +1,16 @@
 """Small made-up cases in which learners, selectors and samples once went wrong."""
 
+import contextlib
+import io
+
+from pyspark.sql import functions as F
+
 from ratiolab.operators import classifiers as C
 from ratiolab.operators import experiment as E
 from ratiolab.operators import linear
 from ratiolab.operators import sampling as S
 from ratiolab.operators import transforms as X
+from ratiolab.operators.guards import broadcast_if_small
 
 SCHEMA = "dataset string, row_id long, features array<double>, label int"
 
@@ -45,3 +51,14 @@ def test_winner_comes_from_the_allowed_candidates(spark):
     allowed = spark.createDataFrame([(1, 0), (2, 0), (2, 1), (2, 2)], "request_id long, cand int")
     won = E.best_allowed(scored, allowed, ["request_id"]).collect()
     assert {r["request_id"]: (r["cand"], r["pipelines_explored"]) for r in won} == {1: (0, 1), 2: (1, 3)}
+
+
+def test_plans_of_measured_frames_do_not_pile_up(spark):
+    df, lengths = _two_classes(spark), []
+    for _ in range(4):
+        df = df.join(broadcast_if_small(df.groupBy("dataset").agg(F.max("label").alias("top"))), "dataset").drop("top")
+        df = df.join(broadcast_if_small(df.groupBy("label").agg(F.count("row_id").alias("n"))), "label").drop("n")
+        with contextlib.redirect_stdout(io.StringIO()) as text:
+            df.explain("extended")
+        lengths.append(len(text.getvalue()))
+    assert lengths[3] < 8 * lengths[0] and df.count() == 400
