@@ -82,6 +82,21 @@ def test_pca_n_components_and_whiten(spark):
     assert np.allclose(z.var(0, ddof=1), 1.0, atol=1e-8)
 
 
+def test_ica_finds_the_same_components_in_one_task_and_in_many(spark):
+    """A dataset takes its steps by itself: no Spark job for each of them unless it is large."""
+    rng = np.random.default_rng(3)
+    rows = [(name, i, [*(rng.uniform(-1, 1, 2) @ np.array([[1.0, 0.4], [0.3, 1.0]])).tolist(), 5.0], 0) for name in ("a", "b") for i in range(600)]
+    df, jobs = _frame(spark, rows), []
+    for limit in (10_000, 100):
+        spark.sparkContext.setJobGroup(f"ica-{limit}", "steps")
+        jobs.append((D.fit_ica(df, ["dataset"], tol=1e-10, max_iter=60, local_rows=limit).orderBy("dataset").collect(), len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"ica-{limit}"))))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    (small, few), (large, many) = jobs
+    assert [len(r["__w"]) for r in small] == [2, 2] and few < 30 < many
+    for a, b in zip(small, large, strict=True):
+        assert np.allclose(a["__w"], b["__w"], atol=1e-6)
+
+
 def test_ica_output_is_white_and_recovers_sources(spark):
     rng = np.random.default_rng(3)
     src = np.column_stack([rng.uniform(-1, 1, 400), np.sign(rng.normal(size=400)) * rng.exponential(1.0, 400)])
