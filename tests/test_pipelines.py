@@ -138,6 +138,17 @@ def test_refit_cells_matches_a_direct_fit(spark):
         assert out[(name, f)]["error"] is None
 
 
+def test_winners_that_cannot_be_fitted_are_reported_on_their_cells(spark):
+    rows = [(d, i, [float(i % 2) if d == "told" else 1.0, 1.0], i % 2, i // 2 % 5) for d in ("told", "alike") for i in range(40)]
+    folded = spark.createDataFrame(rows, "dataset string, row_id long, features array<double>, label int, fold int")
+    apart = "GaussianNB(FeatureAgglomeration(input_matrix, FeatureAgglomeration__linkage='ward', FeatureAgglomeration__affinity='cosine'))"
+    empty = "GaussianNB(StandardScaler(VarianceThreshold(input_matrix, VarianceThreshold__threshold=0.1)))"
+    cells = spark.createDataFrame([("told", 0, apart), ("told", 1, empty), ("alike", 1, empty)], "dataset string, cv_iter int, fitted_pipeline string")
+    out = {(r["dataset"], r["cv_iter"]): r for r in PL.refit_cells(cells, folded, ["dataset", "cv_iter"]).collect()}
+    assert "ward" in out["told", 0]["error"] and out["told", 1]["score_refitted"] == 1 and out["told", 1]["error"] is None
+    assert out["alike", 1]["score_refitted"] is None and "nothing to fit" in out["alike", 1]["error"]
+
+
 def test_branches_and_inner_classifiers_make_features(spark):
     df = spark.createDataFrame(_rows(), SCHEMA)
     train, test = df.filter("row_id % 4 != 0"), df.filter("row_id % 4 = 0")
