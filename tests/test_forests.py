@@ -64,6 +64,15 @@ def test_a_boosted_split_worked_by_hand():
     np.testing.assert_allclose(grown.value[2:, 1], [-0.3 / 1.5, 0.3 / 1.5])
 
 
+def test_each_level_of_a_large_groups_splits_takes_one_pass(spark, monkeypatch):
+    passes, sums = [], large_forests._gradient_sums
+    monkeypatch.setattr(large_forests, "_gradient_sums", lambda *args: passes.append(args) or sums(*args))
+    rows = spark.createDataFrame([(0, i, [x], i // 2) for i, x in enumerate([1.0, 2.0, 5.0, 6.0])], "group int, row_id long, features array<double>, label int")
+    (grown,) = large_forests.boost(rows, [[2, 2]], T.BoostRule(rounds=1, max_depth=1, rate=0.3, penalty=1.0))
+    assert len(passes) == 1 and grown.position.tolist() == [-1, 0, -1, -1] and 2 <= grown.limit[1] < 5
+    np.testing.assert_allclose(grown.value[2:, 1], [-0.3 / 1.5, 0.3 / 1.5])
+
+
 def test_settings_are_used_or_refused():
     assert forests.method("random_forest", {"max_features": 0.3, "min_samples_leaf": 5}).rule == T.TreeRule(max_features=0.3, min_samples_leaf=5)
     assert forests.method("decision_tree", {"max_depth": 12, "criterion": "entropy", "min_samples_split": 9}).rule == T.TreeRule("entropy", 12, None, 9)
