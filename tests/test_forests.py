@@ -73,6 +73,17 @@ def test_each_level_of_a_large_groups_splits_takes_one_pass(spark, monkeypatch):
     np.testing.assert_allclose(grown.value[2:, 1], [-0.3 / 1.5, 0.3 / 1.5])
 
 
+def test_margins_of_large_groups_are_read_from_the_last_round(spark, monkeypatch):
+    seen, margins = [], large_forests._with_margins
+    monkeypatch.setattr(large_forests, "_with_margins", lambda rows, new: seen.append(new) or margins(rows, new))
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    rows = spark.createDataFrame([(0, i, [float(i % 7), float(i % 5)], i % 7 // 3) for i in range(70)], "group int, row_id long, features array<double>, label int")
+    (grown,) = large_forests.boost(rows, [[30, 30, 10]], T.BoostRule(rounds=4, subsample=0.8))
+    x = np.array([[float(i % 7), float(i % 5)] for i in range(70)])
+    assert len(seen) == 3 and grown.roots == 1 + 4 * 3 and (grown.sums(x).argmax(1) == np.arange(70) % 7 // 3).all()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
+
+
 def test_settings_are_used_or_refused():
     assert forests.method("random_forest", {"max_features": 0.3, "min_samples_leaf": 5}).rule == T.TreeRule(max_features=0.3, min_samples_leaf=5)
     assert forests.method("decision_tree", {"max_depth": 12, "criterion": "entropy", "min_samples_split": 9}).rule == T.TreeRule("entropy", 12, None, 9)
