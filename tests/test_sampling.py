@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from ratiolab.operators import sampling as S
 from ratiolab.plans import prepare as P
 from tests._compare import scale_dir
 
@@ -87,3 +88,21 @@ def test_nested_samples_laws(spark, folder):
             assert previous <= rows
             assert len(rows) <= row.train_size
             previous = rows
+
+
+@pytest.fixture
+def folded(spark):
+    """Made-up rows of two requests, with three and two folds; the first position tells the classes apart."""
+    rows = [(r, cv, 7, i, i % cv, i // 6 % 2, [i // 6 % 2 * 90.0 + i % 5, 1.0 * (i % 3)]) for r, cv, n in ((1, 3, 90), (2, 2, 40)) for i in range(n)]
+    return spark.createDataFrame(rows, "request_id long, cv int, seed int, row_id long, fold int, label int, features array<double>")
+
+
+def test_samples_are_the_first_rows_of_the_shuffle(spark, folded):
+    sizes = [(1, 0.1, 6), (1, 0.5, 30), (1, 1.0, 60), (1, 2.0, 99), (2, 0.05, 1)]
+    found = S.sample_rows(folded, spark.createDataFrame(sizes, "request_id long, sampling_ratio double, train_size long")).toPandas()
+    ranks = S.rank_training(folded).toPandas()
+    for request, ratio, size in sizes:
+        for fold, expected in ranks[(ranks.request_id == request) & (ranks.sample_rank <= size)].groupby("cv_iter"):
+            held = found[(found.request_id == request) & (found.cv_iter == fold) & (found.sampling_ratio == ratio)]
+            assert sorted(held.row_id) == sorted(expected.row_id) and set(held.train_size) == {size}
+    assert len(found) == 3 * (6 + 30 + 60 + 60) + 2
