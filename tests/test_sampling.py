@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from ratiolab.operators import experiment as E
 from ratiolab.operators import sampling as S
 from ratiolab.plans import prepare as P
 from tests._compare import scale_dir
@@ -106,3 +107,11 @@ def test_samples_are_the_first_rows_of_the_shuffle(spark, folded):
             held = found[(found.request_id == request) & (found.cv_iter == fold) & (found.sampling_ratio == ratio)]
             assert sorted(held.row_id) == sorted(expected.row_id) and set(held.train_size) == {size}
     assert len(found) == 3 * (6 + 30 + 60 + 60) + 2
+
+
+def test_a_learning_curve_needs_no_ranks(spark, folded):
+    sizes = spark.createDataFrame([(1, 0.5, 30), (1, 1.0, 60), (2, 1.0, 20)], "request_id long, sampling_ratio double, train_size long")
+    metrics = spark.createDataFrame([(1, "f1_macro"), (2, "balanced_accuracy")], "request_id long, metric string")
+    curve = E.gaussian_nb_learning_curve(folded, sizes, metrics).toPandas()
+    assert sorted(zip(curve.request_id, curve.cv_iter, curve.train_sizes)) == [*[(1, k, n) for k in range(3) for n in (30, 60)], (2, 0, 20), (2, 1, 20)]
+    assert (curve[["score", "score_refitted", "train_score"]] == 1).all(axis=None)
